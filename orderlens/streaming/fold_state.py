@@ -1,0 +1,101 @@
+"""Per-order state of the streaming order fact, run on the executors.
+
+This module depends only on pandas and PySpark, and is shipped to the
+Python workers by value, so the stream runs wherever Spark runs without the
+package being installed on the workers.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("restaurant_id", T.StringType()),
+        T.StructField("order_day", T.IntegerType()),
+        T.StructField("order_loyalty_flag", T.IntegerType()),
+        T.StructField("gross_cents", T.LongType()),
+        T.StructField("lineitems_count", T.LongType()),
+        T.StructField("option_cents", T.LongType()),
+        T.StructField("has_discount", T.IntegerType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("sign", T.IntegerType()),
+    ]
+)
+
+def _smaller(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if a <= b else b
+
+
+def _larger(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if a >= b else b
+
+
+def _col_min(series: pd.Series):
+    s = series.dropna()
+    return None if s.empty else s.min()
+
+
+def _col_max(series: pd.Series):
+    s = series.dropna()
+    return None if s.empty else s.max()
+
+
+def fold_order(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one order's new rows into its state; emit retraction and new version."""
+    (order_id,) = key
+    if state.exists:
+        user, rest, day, loyalty, item_c, option_c, discount, has_items, lines, version = state.get
+        lines = set(lines or [])
+    else:
+        user = rest = day = loyalty = None
+        item_c = option_c = 0
+        discount = 0
+        has_items = 0
+        lines = set()
+        version = 0
+    old = (user, rest, day, loyalty, item_c, len(lines), option_c, discount) if has_items else None
+    for pdf in chunks:
+        items = pdf[pdf["is_item"] == 1]
+        opts = pdf[pdf["is_item"] == 0]
+        if not items.empty:
+            has_items = 1
+            user = _smaller(user, _col_min(items["user_id"]))
+            rest = _smaller(rest, _col_min(items["restaurant_id"]))
+            d = _col_min(items["order_day"])
+            day = _smaller(day, None if d is None else int(d))
+            lo = _col_max(items["loyalty"])
+            loyalty = _larger(loyalty, None if lo is None else int(lo))
+            item_c += int(items["item_cents"].sum())
+            lines.update(int(x) for x in items["lineitem_id"].dropna().unique())
+        if not opts.empty:
+            option_c += int(opts["option_cents"].sum())
+            discount = max(discount, int(opts["discount"].max()))
+    new = (user, rest, day, loyalty, item_c, len(lines), option_c, discount) if has_items else None
+    out = []
+    if new is not None and new != old:
+        if old is not None:
+            out.append((order_id, *old, version, -1))
+        version += 1
+        out.append((order_id, *new, version, 1))
+    state.update((user, rest, day, loyalty, item_c, option_c, discount, has_items, sorted(lines), version))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
