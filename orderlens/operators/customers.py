@@ -29,7 +29,8 @@ from orderlens.operators.orders import DateLike, date_lit, orders_up_to
 from orderlens.schemas import SUM_MONEY
 
 DEFAULT_WINDOWS = (30, 60, 90)
-ZERO_MONEY = F.lit(0).cast(SUM_MONEY)
+def _zero_money():
+    return F.lit(0).cast(SUM_MONEY)
 
 
 def _window_names(n: int) -> tuple[str, str]:
@@ -51,7 +52,7 @@ def customer_snapshot_exact(
     for n in windows:
         spend, orders = _window_names(n)
         inside = member & (F.col("order_date") >= F.date_sub(d, n))
-        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("net_order_revenue"))), ZERO_MONEY).alias(spend))
+        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("net_order_revenue"))), _zero_money()).alias(spend))
         aggs.append(F.count_if(inside).alias(orders))
     snap = orders_up_to(fact_exact, as_of).groupBy("user_id").agg(*aggs)
     return _finish_snapshot(snap, windows, d)
@@ -201,7 +202,7 @@ def customer_snapshots_exact(
     window_cols = {}
     for n in windows:
         spend, orders = _window_names(n)
-        window_cols[spend] = F.when(member, F.coalesce(F.col(spend), ZERO_MONEY)).otherwise(ZERO_MONEY)
+        window_cols[spend] = F.when(member, F.coalesce(F.col(spend), _zero_money())).otherwise(_zero_money())
         window_cols[orders] = F.when(member, F.coalesce(F.col(orders), F.lit(0).cast(T.LongType()))).otherwise(
             F.lit(0).cast(T.LongType())
         )
