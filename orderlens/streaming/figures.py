@@ -1,93 +1,31 @@
-"""Location, headline and customer figures as signed sums over the order change log.
+"""Location, headline and customer figures of the streamed order fact.
 
-A -1 row removes an order's earlier version from exactly the group it
-counted in, a +1 row adds the new version to its (possibly different)
-group, so each group holds only orders under their final values. Groups
-whose signed order count falls to zero disappear.
+They are the batch operators applied to the current fact (each order's
+latest version), so a streamed figure equals its batch counterpart by
+construction, and an order counts only under its final values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlens.functions.money import ratio, to_double
-from orderlens.operators.customers import DEFAULT_WINDOWS, _finish_snapshot, publish_snapshot
-from orderlens.operators.orders import DateLike, date_lit
-from orderlens.schemas import SUM_MONEY
-from orderlens.streaming.orders import cut_at, signed_orders
-
-
-def _money(cents: F.Column) -> F.Column:
-    return (cents.cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY)
+from orderlens.operators.customers import customer_daily_snapshot
+from orderlens.operators.locations import location_daily_perf
+from orderlens.operators.orders import DateLike
+from orderlens.operators.reports import kpi_summary
+from orderlens.streaming.orders import current_fact_exact
 
 
 def location_perf_from_changes(changes: DataFrame, as_of: DateLike) -> DataFrame:
-    """``location_daily_perf`` at D from the change log."""
-    s = F.col("sign")
-    agg = (
-        cut_at(signed_orders(changes), as_of)
-        .groupBy("restaurant_id")
-        .agg(
-            F.sum("net_cents").alias("cents"),
-            F.sum(s).alias("orders"),
-            F.sum(F.col("order_loyalty_flag") * s).alias("loyal"),
-            F.sum(F.when(F.col("order_loyalty_flag").isNotNull(), s).otherwise(F.lit(0))).alias("known"),
-            F.sum(F.col("has_discount") * s).alias("discounted"),
-        )
-        .where(F.col("orders") > 0)
-    )
-    revenue = _money(F.col("cents"))
-    return agg.select(
-        "restaurant_id",
-        to_double(revenue).alias("revenue_to_date"),
-        F.col("orders").cast(T.LongType()).alias("orders_to_date"),
-        ratio(revenue, F.col("orders")).alias("aov_to_date"),
-        F.when(F.col("known") > 0, F.col("loyal").cast("double") / F.col("known").cast("double")).alias("loyalty_order_share"),
-        F.col("discounted").cast(T.LongType()).alias("discounted_orders_to_date"),
-        date_lit(as_of).alias("as_of_date"),
-    )
+    """``location_daily_perf`` at D over the orders streamed so far."""
+    return location_daily_perf(current_fact_exact(changes), as_of)
 
 
 def kpi_from_changes(changes: DataFrame) -> DataFrame:
-    """``kpi_summary`` from the change log: every current order, no date cut."""
-    agg = signed_orders(changes).agg(
-        F.coalesce(F.sum("sign"), F.lit(0)).cast(T.LongType()).alias("orders"), F.sum("net_cents").alias("cents")
-    )
-    revenue = F.when(F.col("orders") > 0, _money(F.col("cents")))
-    return agg.select("orders", to_double(revenue).alias("revenue"), ratio(revenue, F.col("orders")).alias("aov"))
-
+    """``kpi_summary`` over the orders streamed so far."""
+    return kpi_summary(current_fact_exact(changes))
 
-def customer_snapshot_from_changes(changes: DataFrame, as_of: DateLike, windows=DEFAULT_WINDOWS) -> DataFrame:
-    """``customer_daily_snapshot`` at D from the change log.
 
-    Signed rows are first summed per customer and order date; dates left
-    with no order are dropped, so the last order date is that of a current
-    order.
-    """
-    d = date_lit(as_of)
-    s = F.col("sign")
-    per_day = (
-        cut_at(signed_orders(changes), as_of)
-        .groupBy("user_id", "order_date")
-        .agg(
-            F.sum(s).alias("orders"),
-            F.sum("net_cents").alias("cents"),
-            F.sum(F.when(F.col("order_loyalty_flag") == 1, s).otherwise(F.lit(0))).alias("loyal"),
-        )
-        .where(F.col("orders") > 0)
-    )
-    member = F.col("user_id").isNotNull()
-    aggs = [
-        _money(F.sum("cents")).alias("ltv_to_date"),
-        F.sum("orders").cast(T.LongType()).alias("orders_to_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.sum("loyal").cast(T.LongType()).alias("loyal_orders_to_date"),
-    ]
-    for n in windows:
-        inside = member & (F.col("order_date") >= F.date_sub(d, n))
-        aggs.append(_money(F.coalesce(F.sum(F.when(inside, F.col("cents"))), F.lit(0))).alias(f"spend_last_{n}d"))
-        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("orders"))), F.lit(0)).cast(T.LongType()).alias(f"orders_last_{n}d"))
-    snap = per_day.groupBy("user_id").agg(*aggs)
-    return publish_snapshot(_finish_snapshot(snap, windows, d), windows)
+def customer_snapshot_from_changes(changes: DataFrame, as_of: DateLike) -> DataFrame:
+    """``customer_daily_snapshot`` at D over the orders streamed so far."""
+    return customer_daily_snapshot(current_fact_exact(changes), as_of)

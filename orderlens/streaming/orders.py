@@ -1,21 +1,22 @@
 """Keep the order revenue fact current while order lines and options stream in.
 
 Both tables are read as file streams with their declared schemas and
-unioned into one stream of order rows. A stateful operator keyed by
-``order_id`` folds every arriving row into the order's running totals
-(money in integer cents, so sums are exact) and the set of its distinct
-line numbers. For each order that changed in a micro-batch it emits the
-order's previous published version with sign -1 (a retraction) and its new
-version with sign +1. Options that arrive before their order's lines are
-held in the state and published with the first line.
-
-The emitted change rows are written per micro-batch into
-``changes/batch_id=<n>/``; a replayed batch overwrites its own folder, so a
-stop and restart from the checkpoint never loses or doubles a change. Every
-figure is then a signed sum over the change log: the current fact is each
-order's latest version, and location, headline and customer figures add
-the +1 rows and subtract the -1 rows, so an order whose later lines move
-its date, location or customer counts only under its final values.
+unioned into one stream of order rows. A stateful streaming aggregation
+keyed by ``order_id`` (Spark's own state store, JVM-side) folds every
+arriving row into the order's running totals: smallest customer and
+location, earliest date, loyalty, item and option money in integer cents
+(exact), discount flag and the set of distinct line numbers. Options that
+arrive before their order's lines wait in the state; an order is published
+once it has a usable item row.
+
+In update mode each micro-batch emits the new version of every order it
+changed; the versions are written to ``changes/batch_id=<n>/``. A replayed
+batch recomputes the same versions from the same checkpointed state and
+offsets and overwrites its own folder, so a stop and restart never loses or
+doubles a change. Each order's latest version supersedes (retracts) every
+earlier one: all figures read only the latest version, so an order whose
+later lines move its date, location or customer counts once, under its
+final values.
 """
 
 from __future__ import annotations
@@ -24,41 +25,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens.functions.money import line_amount
 from orderlens.functions.timeparse import parse_utc_timestamp, utc_date
-from orderlens.operators.orders import DateLike, date_lit, drop_missing_keys
+from orderlens.operators.orders import drop_missing_keys
 from orderlens.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, SUM_MONEY
-from orderlens.streaming import fold_state
 
-ROW_SCHEMA = (
-    "order_id long, is_item int, lineitem_id int, user_id string, restaurant_id string, "
-    "order_day int, loyalty int, item_cents long, option_cents long, discount int"
-)
+CHANGES_FOLDER = "changes"
 
-STATE_SCHEMA = T.StructType(
+VERSION_SCHEMA = T.StructType(
     [
+        T.StructField("order_id", T.LongType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("restaurant_id", T.StringType()),
         T.StructField("order_day", T.IntegerType()),
-        T.StructField("loyalty", T.IntegerType()),
-        T.StructField("item_cents", T.LongType()),
+        T.StructField("order_loyalty_flag", T.IntegerType()),
+        T.StructField("gross_cents", T.LongType()),
+        T.StructField("lineitems_count", T.LongType()),
         T.StructField("option_cents", T.LongType()),
-        T.StructField("discount", T.IntegerType()),
-        T.StructField("has_items", T.IntegerType()),
-        T.StructField("lines", T.ArrayType(T.IntegerType())),
-        T.StructField("version", T.LongType()),
+        T.StructField("has_discount", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
-CHANGE_SCHEMA = fold_state.CHANGE_SCHEMA
-
-CHANGES_FOLDER = "changes"
-
 
 def _cents(amount) -> F.Column:
-    return (amount * F.lit(100)).cast(T.LongType())
+    return F.coalesce((amount * F.lit(100)).cast(T.LongType()), F.lit(0).cast(T.LongType()))
 
 
 def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
@@ -71,7 +63,7 @@ def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
         "restaurant_id",
         F.unix_date(utc_date(parse_utc_timestamp(F.col("creation_time_utc")))).alias("order_day"),
         F.col("is_loyalty").cast(T.IntegerType()).alias("loyalty"),
-        F.coalesce(_cents(line_amount(F.col("item_price"), F.col("item_quantity"))), F.lit(0).cast("long")).alias("item_cents"),
+        _cents(line_amount(F.col("item_price"), F.col("item_quantity"))).alias("item_cents"),
         F.lit(0).cast(T.LongType()).alias("option_cents"),
         F.lit(None).cast(T.IntegerType()).alias("discount"),
     )
@@ -84,25 +76,34 @@ def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
         F.lit(None).cast(T.IntegerType()).alias("order_day"),
         F.lit(None).cast(T.IntegerType()).alias("loyalty"),
         F.lit(0).cast(T.LongType()).alias("item_cents"),
-        F.coalesce(_cents(line_amount(F.col("option_price"), F.col("option_quantity"))), F.lit(0).cast("long")).alias("option_cents"),
+        _cents(line_amount(F.col("option_price"), F.col("option_quantity"))).alias("option_cents"),
         F.when(F.col("option_price") < 0, F.lit(1)).otherwise(F.lit(0)).alias("discount"),
     )
     return item_rows.unionByName(option_rows)
 
 
-def order_changes(rows: DataFrame) -> DataFrame:
-    """Signed change rows of the order fact from a (streaming) row stream."""
-    return rows.groupBy("order_id").applyInPandasWithState(
-        fold_state.fold_order,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def order_versions(rows: DataFrame) -> DataFrame:
+    """Running per-order totals of a (streaming) row stream; one row per changed order."""
+    return (
+        rows.groupBy("order_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("restaurant_id").alias("restaurant_id"),
+            F.min("order_day").alias("order_day"),
+            F.max("loyalty").alias("order_loyalty_flag"),
+            F.sum("item_cents").alias("gross_cents"),
+            # Distinct line numbers of the order: a small set per order, kept in the state.
+            F.collect_set("lineitem_id").alias("lines"),
+            F.sum("option_cents").alias("option_cents"),
+            F.coalesce(F.max("discount"), F.lit(0)).alias("has_discount"),
+            F.max("is_item").alias("has_items"),
+        )
     )
 
 
 def read_order_streams(spark: SparkSession, items_dir: str, options_dir: str, files_per_batch: int | None = None):
     """Open both input folders as file streams with the declared schemas."""
+
     def stream(path, schema):
         reader = spark.readStream.schema(schema)
         if files_per_batch:
@@ -123,15 +124,27 @@ def start_order_fact_stream(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that maintains the order change log under ``output_dir``."""
+    """Start the stream that writes order versions under ``output_dir``."""
     items, options = read_order_streams(spark, items_dir, options_dir, files_per_batch)
-    changes = order_changes(order_row_stream(items, options))
+    versions = order_versions(order_row_stream(items, options))
     target = f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        published = batch.where(F.col("has_items") == 1).select(
+            "order_id",
+            "user_id",
+            "restaurant_id",
+            "order_day",
+            "order_loyalty_flag",
+            "gross_cents",
+            F.size("lines").cast(T.LongType()).alias("lineitems_count"),
+            "option_cents",
+            "has_discount",
+            F.lit(batch_id).cast(T.LongType()).alias("batch_id"),
+        )
+        published.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    writer = versions.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -140,8 +153,8 @@ def start_order_fact_stream(
 
 
 def read_changes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The change log written so far (every micro-batch's signed rows)."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}")
+    """Every order version written so far."""
+    return spark.read.schema(VERSION_SCHEMA).parquet(f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}")
 
 
 def _money(cents: str) -> F.Column:
@@ -149,12 +162,11 @@ def _money(cents: str) -> F.Column:
 
 
 def current_fact_exact(changes: DataFrame) -> DataFrame:
-    """Each order's latest version, in the exact fact shape."""
-    fields = [f.name for f in CHANGE_SCHEMA.fields if f.name not in ("order_id", "version", "sign")]
+    """Each order's latest version, in the exact fact shape; earlier versions are superseded."""
+    fields = [f.name for f in VERSION_SCHEMA.fields if f.name not in ("order_id", "batch_id")]
     latest = (
-        changes.where(F.col("sign") == 1)
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*fields), F.col("version")).alias("v"))
+        changes.groupBy("order_id")
+        .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("v"))
         .select("order_id", "v.*")
     )
     return latest.select(
@@ -169,20 +181,3 @@ def current_fact_exact(changes: DataFrame) -> DataFrame:
         "has_discount",
         ((F.col("gross_cents") + F.col("option_cents")).cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY).alias("net_order_revenue"),
     )
-
-
-def signed_orders(changes: DataFrame) -> DataFrame:
-    """Change rows with their date and signed net revenue, ready to be summed."""
-    return changes.select(
-        "user_id",
-        "restaurant_id",
-        F.date_from_unix_date(F.col("order_day")).alias("order_date"),
-        "order_loyalty_flag",
-        "has_discount",
-        F.col("sign").cast(T.LongType()).alias("sign"),
-        ((F.col("gross_cents") + F.col("option_cents")) * F.col("sign")).alias("net_cents"),
-    )
-
-
-def cut_at(df: DataFrame, as_of: DateLike) -> DataFrame:
-    return df.where(F.col("order_date") <= date_lit(as_of))
