@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 """Shape of an accepted creation time."""
 
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -32,7 +31,9 @@ def parse_utc_timestamp(value: Column) -> Column:
     is read as a UTC wall-clock time.
     """
     text = value.cast(T.StringType())
-    zoned = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    # Once the shape is checked, an offset shows as a final 'Z' or a sign six characters from the end.
+    has_offset = (F.substring(text, -1, 1) == F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast(T.TimestampType()))
 
 
