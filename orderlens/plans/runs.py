@@ -328,3 +328,26 @@ def curated_sql(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, sq
 
 def _iso(value) -> str:
     return orders.as_date(value).isoformat()
+
+
+# Calendar and cohort figures
+
+
+def holiday_order_kpis(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from orderlens.operators import calendar
+
+    src = _source(spark, folder)
+    return calendar.holiday_order_kpis(_fact(spark, folder), src.read("date_dim"), as_of)
+
+
+def weekday_location_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from orderlens.operators import calendar
+
+    src = _source(spark, folder)
+    return calendar.weekday_location_revenue(_fact(spark, folder), src.read("date_dim"), as_of)
+
+
+def customer_cohorts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from orderlens.operators import calendar
+
+    return calendar.customer_cohorts(_fact(spark, folder), as_of)

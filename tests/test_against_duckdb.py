@@ -52,6 +52,9 @@ CASES = {
     "extract_snapshot": ({}, {"extract_date": D}),
     "extract_reconciliation": ({}, {}),
     "partition_row_counts": ({}, {"first": FIRST, "second": SECOND}),
+    "holiday_order_kpis": ({}, {"as_of": D}),
+    "weekday_location_revenue": ({}, {"as_of": D}),
+    "customer_cohorts": ({}, {"as_of": D, "active_days": 90}),
 }
 ALIASES = {"daily_refresh": ("curated_row_counts", {"as_of": D}), "backfill_curated_range": ("backfill_row_counts", {"first": B_FIRST, "last": B_LAST})}
 
