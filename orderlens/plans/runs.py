@@ -13,14 +13,13 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import customers, history, locations, orders, quality, reports, rfm
 from orderlens.operators.dates import date_range
 from orderlens.plans import curate, dashboard, extract, refresh
 from orderlens.session import materialize, new_work_dir, use_utc
 from orderlens.sources import catalog
-from orderlens.sources.tables import ParquetFolderSource, RangeSplit
+from orderlens.sources.tables import ParquetFolderSource, split_for
 
 DEFAULT_AS_OF = dt.date(2026, 3, 13)
 """The as-of date the dashboard opens on."""
@@ -241,15 +240,18 @@ def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_table_scan(spark: SparkSession, folder: str, column: str = "order_id", parts: int = 8) -> DataFrame:
     src = _source(spark, folder)
-    bounds = src.read("order_items").agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return src.read("order_items")
-    return src.read("order_items", RangeSplit(column, int(bounds["lo"]), int(bounds["hi"]) + 1, parts))
+    return src.read("order_items", split_for(src, "order_items", column, parts))
 
 
-def extract_snapshot(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF) -> DataFrame:
+SPLIT_COLUMNS = {"order_items": "order_id", "order_item_options": "order_id"}
+"""The large source tables are read in parallel ranges of their order number."""
+
+
+def extract_snapshot(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, parallel_reads: int = 8) -> DataFrame:
     root = new_work_dir(spark, "extract")
-    return extract.extract_snapshot(spark, _source(spark, folder), root, _iso(extract_date))
+    return extract.extract_snapshot(
+        spark, _source(spark, folder), root, _iso(extract_date), split_columns=SPLIT_COLUMNS, parallel_reads=parallel_reads
+    )
 
 
 def extract_reconciliation(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF) -> DataFrame:

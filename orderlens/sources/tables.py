@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,11 @@ class RangeSplit:
 class ParquetFolderSource:
     """Tables stored as ``<folder>/<table>.parquet``."""
 
+    def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+        """Smallest and largest value of a numeric column (a one-row aggregate)."""
+        row = self.read(table).agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+        return row["lo"], row["hi"]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -70,6 +76,12 @@ class JdbcSource:
     properties: dict = field(default_factory=dict)
     table_prefix: str = ""
 
+    def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+        """Smallest and largest value of a numeric column, computed by the database."""
+        query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.table_prefix}{table}"
+        row = self.spark.read.format("jdbc").option("url", self.url).option("query", query).options(**self.properties).load().first()
+        return row["lo"], row["hi"]
+
     def read(self, table: str, split: RangeSplit | None = None) -> DataFrame:
         name = f"{self.table_prefix}{table}"
         if split is None:
@@ -77,6 +89,14 @@ class JdbcSource:
         return self.spark.read.jdbc(self.url, name, predicates=split.predicates(), properties=dict(self.properties))
 
 
+def split_for(source, table: str, column: str, parts: int) -> RangeSplit | None:
+    """A range split of ``table`` on ``column`` into ``parts`` reads, or None for an empty table."""
+    lo, hi = source.bounds(table, column)
+    if lo is None or hi is None:
+        return None
+    return RangeSplit(column, int(lo), int(hi) + 1, parts)
+
+
 def read_tables(source, names=("order_items", "order_item_options", "date_dim")) -> dict[str, DataFrame]:
     """Each named table of a source, whole."""
     return {name: source.read(name) for name in names}
