@@ -33,10 +33,10 @@ class RangeSplit:
         if self.parts < 1:
             raise ValueError("a split needs at least one part")
         col = f'"{self.column}"' if not self.column.isidentifier() else self.column
-        if self.parts == 1 or self.upper <= self.lower:
-            return ["1 = 1"]
         span = self.upper - self.lower
         parts = min(self.parts, span)
+        if parts <= 1:
+            return ["1 = 1"]
         bounds = [self.lower + (span * i) // parts for i in range(1, parts)]
         preds = [f"{col} < {bounds[0]} OR {col} IS NULL"]
         preds += [f"{col} >= {a} AND {col} < {b}" for a, b in zip(bounds, bounds[1:])]
