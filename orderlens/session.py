@@ -2,9 +2,10 @@
 
 Intermediate results that several later steps read are written to the
 shared folder the cluster names in ``spark.checkpoint.dir``, so a lost
-executor costs a recomputation of one stage, not of the whole chain. When a
-session has no checkpoint folder (a local test session), a fresh one is
-created and set; a configured folder is never replaced.
+executor costs a recomputation of one stage, not of the whole chain. A
+configured folder is never replaced. A local session without one (a test
+session) gets a fresh folder; a cluster session without one is an error,
+since a machine-local folder would not survive the loss of that machine.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
