@@ -109,14 +109,14 @@ def backfill_curated_range(
         *[F.col(c).cast("double") if c in ("gross_item_revenue", "option_revenue", "net_order_revenue") else F.col(c) for c in fact.columns],
         F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of_date"),
     )
-    overwrite_partitions(stamped, root, "fact_order_revenue")
+    overwrite_partitions(stamped, root, "fact_order_revenue", dates)
 
-    overwrite_partitions(customer_snapshot_backfill(fact, dates), root, "customer_daily_snapshot")
+    overwrite_partitions(customer_snapshot_backfill(fact, dates), root, "customer_daily_snapshot", dates)
     snapshots = read_dataset(spark, root, "customer_daily_snapshot", CURATED["customer_daily_snapshot"]).where(
         F.col("as_of_date").between(F.lit(dates[0]), F.lit(dates[-1]))
     )
-    overwrite_partitions(rfm_from_snapshot(snapshots, exact=exact), root, "customer_rfm_daily")
-    overwrite_partitions(location_perf_backfill(fact, dates), root, "location_daily_perf")
+    overwrite_partitions(rfm_from_snapshot(snapshots, exact=exact), root, "customer_rfm_daily", dates)
+    overwrite_partitions(location_perf_backfill(fact, dates), root, "location_daily_perf", dates)
     logs = [write_run_log(spark, root, d) for d in dates]
     out = logs[0]
     for log in logs[1:]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 EXTRACT_JOB = "extract_snapshot"
@@ -63,18 +63,30 @@ def overwrite_partition(df: DataFrame, root: str, dataset: str, as_of: dt.date)
     overwrite_folder(data, join(root, partition_folder(dataset, as_of)))
 
 
-def overwrite_partitions(df: DataFrame, root: str, dataset: str) -> None:
-    """Replace every ``as_of_date`` partition present in ``df``, keeping the others.
+def overwrite_partitions(df: DataFrame, root: str, dataset: str, dates=None) -> None:
+    """Replace the ``as_of_date`` partitions of ``dates`` (default: those in ``df``), keeping the others.
 
     Tasks write their own rows of every date they hold; rows are not
-    gathered per date, which would put a whole date on one task.
+    gathered per date, which would put a whole date on one task. A date of
+    ``dates`` that gets no rows has its partition emptied, as a single-date
+    rebuild would.
     """
+    written = Observation(f"dates_{dataset}")
+    # The set of dates written: at most one entry per requested date.
+    observed = df.observe(written, F.collect_set("as_of_date").alias("dates"))
     (
-        df.write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of_date")
         .parquet(join(root, CURATED_FOLDERS[dataset]))
     )
+    if dates is None:
+        return
+    present = set(written.get["dates"])
+    empty = df.sparkSession.createDataFrame([], df.drop("as_of_date").schema)
+    for day in dates:
+        if day not in present:
+            overwrite_folder(empty, join(root, partition_folder(dataset, day)))
 
 
 def read_dataset(spark: SparkSession, root: str, dataset: str, schema=None) -> DataFrame:

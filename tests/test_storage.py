@@ -125,3 +125,24 @@ def test_range_split_read_equals_whole_table(spark, source):
     for parts in (1, 3, 7):
         split = source.read("order_items", RangeSplit("order_id", 2, 6, parts))
         assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_backfill_replaces_its_range_and_empties_dates_without_rows(spark, scratch, source):
+    root = os.path.join(scratch, "lake")
+    extract.extract_snapshot(spark, source, root, "2024-03-31")
+    curate.backfill_curated_range(spark, root, "2024-03-31", "2024-03-30", "2024-04-01")
+    before = {(r.dataset, r.as_of_date): r.row_count for r in curate.curated_row_counts(spark, root).collect()}
+    assert before[("customer_daily_snapshot", dt.date(2024, 3, 31))] == 5
+    assert before[("customer_daily_snapshot", dt.date(2024, 4, 1))] == 6
+    # The extract rewritten to hold only the order dated 2024-04-01: earlier dates now have no customers.
+    raw = f"{root}/raw/order_items/extract_date=2024-03-31/"
+    only_late = spark.createDataFrame(
+        [r for r in spark.read.parquet(raw).collect() if r.order_id == 7], spark.read.parquet(raw).schema
+    )
+    only_late.write.mode("overwrite").parquet(raw)
+    curate.backfill_curated_range(spark, root, "2024-03-31", "2024-03-30", "2024-04-01")
+    after = {(r.dataset, r.as_of_date): r.row_count for r in curate.curated_row_counts(spark, root).collect()}
+    assert ("customer_daily_snapshot", dt.date(2024, 3, 31)) not in after
+    assert ("location_daily_perf", dt.date(2024, 3, 30)) not in after
+    assert after[("customer_daily_snapshot", dt.date(2024, 4, 1))] == 1
+    assert after[("fact_order_revenue", dt.date(2024, 3, 30))] == 1
