@@ -17,6 +17,12 @@ doubles a change. Each order's latest version supersedes (retracts) every
 earlier one: all figures read only the latest version, so an order whose
 later lines move its date, location or customer counts once, under its
 final values.
+
+The log grows with every batch; :func:`compact_changes` writes each order's
+latest version up to a batch into ``compacted/through_batch=<n>/``, and
+readers then take that folder plus only the batches after it (pruned by
+the ``batch_id`` partition), so reads stay proportional to the orders, not
+to their history of versions.
 """
 
 from __future__ import annotations
@@ -30,6 +36,7 @@ from orderlens.functions.money import line_amount
 from orderlens.functions.timeparse import parse_utc_timestamp, utc_date
 from orderlens.operators.orders import drop_missing_keys
 from orderlens.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, SUM_MONEY
+from orderlens.sources.layout import list_folders, path_exists
 
 CHANGES_FOLDER = "changes"
 
@@ -47,6 +54,8 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+DATA_SCHEMA = T.StructType([f for f in VERSION_SCHEMA.fields if f.name != "batch_id"])
+COMPACTED_FOLDER = "compacted"
 
 
 def _cents(amount) -> F.Column:
@@ -140,7 +149,6 @@ def start_order_fact_stream(
             F.size("lines").cast(T.LongType()).alias("lineitems_count"),
             "option_cents",
             "has_discount",
-            F.lit(batch_id).cast(T.LongType()).alias("batch_id"),
         )
         published.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
@@ -152,9 +160,42 @@ def start_order_fact_stream(
     return writer.start()
 
 
+def _latest_compaction(spark: SparkSession, output_dir: str) -> int | None:
+    done = [int(name.split("=", 1)[1]) for name in list_folders(spark, f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}")
+            if name.startswith("through_batch=") and path_exists(spark, f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}/{name}/_SUCCESS")]
+    return max(done) if done else None
+
+
 def read_changes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every order version written so far."""
-    return spark.read.schema(VERSION_SCHEMA).parquet(f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}")
+    """The order versions that matter: the latest compaction plus every batch after it."""
+    base = output_dir.rstrip("/")
+    batches = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{CHANGES_FOLDER}")
+    through = _latest_compaction(spark, base)
+    if through is None:
+        return batches
+    compacted = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{COMPACTED_FOLDER}/through_batch={through}")
+    return compacted.unionByName(batches.where(F.col("batch_id") > F.lit(through)))
+
+
+def compact_changes(spark: SparkSession, output_dir: str) -> int | None:
+    """Write each order's latest version so far into a new compaction; returns its last batch id.
+
+    Earlier folders are left in place; readers skip what the compaction covers.
+    """
+    base = output_dir.rstrip("/")
+    changes = read_changes(spark, base)
+    last = changes.agg(F.max("batch_id").alias("m")).first()["m"]
+    if last is None:
+        return None
+    fields = [f.name for f in VERSION_SCHEMA.fields if f.name != "order_id"]
+    latest = (
+        changes.where(F.col("batch_id") <= F.lit(last))
+        .groupBy("order_id")
+        .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("v"))
+        .select("order_id", "v.*")
+    )
+    latest.write.mode("overwrite").parquet(f"{base}/{COMPACTED_FOLDER}/through_batch={last}")
+    return int(last)
 
 
 def _money(cents: str) -> F.Column:

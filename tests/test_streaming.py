@@ -5,7 +5,7 @@ import os
 
 from orderlens.operators import customers, locations, orders, reports
 from orderlens.streaming import figures
-from orderlens.streaming.orders import current_fact_exact, read_changes, start_order_fact_stream
+from orderlens.streaming.orders import compact_changes, current_fact_exact, read_changes, start_order_fact_stream
 from tests.fixtures import AS_OF, edge_tables, item, option
 
 
@@ -32,6 +32,8 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     late_options.write.parquet(f"{in_options}/a")
     q = start_order_fact_stream(spark, f"{in_items}/*", f"{in_options}/*", out, ck, available_now=True)
     q.awaitTermination()
+    compacted_through = compact_changes(spark, out)
+    assert compacted_through is not None
     options.write.parquet(f"{in_options}/b")
     late_items.write.parquet(f"{in_items}/b")
     q = start_order_fact_stream(spark, f"{in_items}/*", f"{in_options}/*", out, ck, available_now=True)
@@ -46,3 +48,7 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     assert rows_of(figures.customer_snapshot_from_changes(changes, AS_OF), 0) == rows_of(customers.customer_daily_snapshot(batch, AS_OF), 0)
     assert figures.kpi_from_changes(changes).collect() == reports.kpi_summary(batch).collect()
     assert dt.date(2024, 1, 30) in {r.order_date for r in current_fact_exact(changes).collect()}
+    # After a second compaction the reader needs only that compaction.
+    last = compact_changes(spark, out)
+    assert last > compacted_through
+    assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(current_fact_exact(changes), 0)
