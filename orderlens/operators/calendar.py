@@ -33,7 +33,8 @@ def holiday_order_kpis(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLi
     calendar form the day type ``not_in_calendar``. ``orders_per_day`` is per
     date that had orders.
     """
-    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, ["is_holiday", "is_weekend", F.lit(True).alias("_known")])
+    flags = ["is_holiday", "is_weekend", F.lit(True).alias("_known")]
+    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, flags)
     day_type = (
         F.when(F.col("_known").isNull(), F.lit("not_in_calendar"))
         .when(F.col("is_holiday"), F.lit("holiday"))

@@ -52,17 +52,24 @@ def _zero() -> F.Column:
 
 def orphan_option_orders(items: DataFrame, options: DataFrame) -> DataFrame:
     """Orders with options but no usable item line; their option revenue is left out of the fact."""
-    rows = drop_missing_keys(items).select("order_id", F.lit(1).alias("item"), F.lit(None).cast(SUM_MONEY).alias("amount"), F.lit(None).cast(T.IntegerType()).alias("discount"), F.lit(0).alias("option")).unionByName(
-        drop_missing_keys(options).select(
-            "order_id",
-            F.lit(0).alias("item"),
-            _option_amount().alias("amount"),
-            F.when(F.col("option_price") < 0, F.lit(1)).otherwise(F.lit(0)).alias("discount"),
-            F.lit(1).alias("option"),
-        )
+    no_money = F.lit(None).cast(SUM_MONEY)
+    item_orders = drop_missing_keys(items).select(
+        "order_id",
+        F.lit(1).alias("item"),
+        no_money.alias("amount"),
+        F.lit(None).cast(T.IntegerType()).alias("discount"),
+        F.lit(0).alias("option"),
+    )
+    option_orders = drop_missing_keys(options).select(
+        "order_id",
+        F.lit(0).alias("item"),
+        _option_amount().alias("amount"),
+        F.when(F.col("option_price") < 0, F.lit(1)).otherwise(F.lit(0)).alias("discount"),
+        F.lit(1).alias("option"),
     )
     return (
-        rows.groupBy("order_id")
+        item_orders.unionByName(option_orders)
+        .groupBy("order_id")
         .agg(
             F.max("item").alias("has_items"),
             F.sum("option").cast(T.LongType()).alias("option_rows"),
@@ -76,13 +83,21 @@ def orphan_option_orders(items: DataFrame, options: DataFrame) -> DataFrame:
 
 def unmatched_option_lines(items: DataFrame, options: DataFrame) -> DataFrame:
     """Options whose order has item lines, none of them with the option's line number."""
-    rows = drop_missing_keys(items).select(
-        "order_id", "lineitem_id", F.lit(1).alias("item"), F.lit(0).alias("option"), F.lit(None).cast(SUM_MONEY).alias("amount")
-    ).unionByName(
-        drop_missing_keys(options).select(
-            "order_id", "lineitem_id", F.lit(0).alias("item"), F.lit(1).alias("option"), _option_amount().alias("amount")
-        )
+    item_lines = drop_missing_keys(items).select(
+        "order_id",
+        "lineitem_id",
+        F.lit(1).alias("item"),
+        F.lit(0).alias("option"),
+        F.lit(None).cast(SUM_MONEY).alias("amount"),
     )
+    option_lines = drop_missing_keys(options).select(
+        "order_id",
+        "lineitem_id",
+        F.lit(0).alias("item"),
+        F.lit(1).alias("option"),
+        _option_amount().alias("amount"),
+    )
+    rows = item_lines.unionByName(option_lines)
     per_line = rows.groupBy("order_id", "lineitem_id").agg(
         F.max("item").alias("line_has_item"),
         F.sum("option").cast(T.LongType()).alias("option_rows"),
@@ -129,7 +144,10 @@ def duplicate_item_lines(items: DataFrame) -> DataFrame:
         drop_missing_keys(items)
         .groupBy(*ITEM_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("amount", line_amount(F.col("item_price"), F.col("item_quantity")) * F.col("copies").cast(T.DecimalType(20, 0)))
+        .withColumn(
+            "amount",
+            line_amount(F.col("item_price"), F.col("item_quantity")) * F.col("copies").cast(T.DecimalType(20, 0)),
+        )
     )
     return (
         versions.groupBy("order_id", "lineitem_id")
@@ -139,7 +157,13 @@ def duplicate_item_lines(items: DataFrame) -> DataFrame:
             F.coalesce(F.sum("amount"), _zero()).alias("item_revenue"),
         )
         .where(F.col("item_rows") > 1)
-        .select("order_id", "lineitem_id", "item_rows", "distinct_rows", to_double(F.col("item_revenue")).alias("item_revenue"))
+        .select(
+            "order_id",
+            "lineitem_id",
+            "item_rows",
+            "distinct_rows",
+            to_double(F.col("item_revenue")).alias("item_revenue"),
+        )
     )
 
 

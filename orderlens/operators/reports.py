@@ -111,7 +111,13 @@ def top_customers_ltv(snapshot: DataFrame, k: int = TOP_CUSTOMERS_SIZE) -> DataF
     return (
         snapshot.orderBy(F.desc("ltv_to_date"), F.asc_nulls_last("user_id"))
         .limit(k)
-        .select("user_id", F.col("ltv_to_date").cast("double").alias("ltv_to_date"), "orders_to_date", "last_order_date", "loyalty_flag")
+        .select(
+            "user_id",
+            F.col("ltv_to_date").cast("double").alias("ltv_to_date"),
+            "orders_to_date",
+            "last_order_date",
+            "loyalty_flag",
+        )
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.customers import customer_snapshot_backfill, customer_daily_snapshot
 from orderlens.operators.dates import date_range
 from orderlens.operators.locations import location_daily_perf, location_perf_backfill
-from orderlens.operators.orders import as_date, fact_from_published, order_fact_exact, publish_fact
+from orderlens.operators.orders import MONEY_COLUMNS, as_date, fact_from_published, order_fact_exact, publish_fact
 from orderlens.operators.rfm import rfm_from_snapshot
 from orderlens.plans.extract import _path_exists, read_raw
 from orderlens.schemas import CURATED, RUN_LOG
@@ -105,10 +105,8 @@ def backfill_curated_range(
     stored = join(root, f"work/fact-{extract_date}")
     overwrite_folder(publish_fact(fact_exact, dates[0]).drop("as_of_date"), stored)
     fact = fact_from_published(spark.read.parquet(stored))
-    stamped = fact.select(
-        *[F.col(c).cast("double") if c in ("gross_item_revenue", "option_revenue", "net_order_revenue") else F.col(c) for c in fact.columns],
-        F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of_date"),
-    )
+    published = [F.col(c).cast("double") if c in MONEY_COLUMNS else F.col(c) for c in fact.columns]
+    stamped = fact.select(*published, F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of_date"))
     overwrite_partitions(stamped, root, "fact_order_revenue", dates)
 
     overwrite_partitions(customer_snapshot_backfill(fact, dates), root, "customer_daily_snapshot", dates)
@@ -131,7 +129,8 @@ def curated_row_counts(spark: SparkSession, root: str, dates=None) -> DataFrame:
         df = read_dataset(spark, root, name, CURATED[name])
         if dates is not None:
             df = df.where(F.col("as_of_date").isin([as_date(d) for d in dates]))
-        parts.append(df.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "as_of_date", "row_count"))
+        counted = df.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(counted.select(F.lit(name).alias("dataset"), "as_of_date", "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -192,7 +192,9 @@ def top_locations(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int
     return reports.top_locations(location_daily_perf(spark, folder, as_of), k)
 
 
-def top_customers_ltv(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = reports.TOP_CUSTOMERS_SIZE) -> DataFrame:
+def top_customers_ltv(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, k: int = reports.TOP_CUSTOMERS_SIZE
+) -> DataFrame:
     return reports.top_customers_ltv(customers.customer_snapshot_exact(_fact(spark, folder), as_of), k)
 
 

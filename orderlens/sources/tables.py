@@ -79,7 +79,8 @@ class JdbcSource:
     def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
         """Smallest and largest value of a numeric column, computed by the database."""
         query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.table_prefix}{table}"
-        row = self.spark.read.format("jdbc").option("url", self.url).option("query", query).options(**self.properties).load().first()
+        reader = self.spark.read.format("jdbc").option("url", self.url).option("query", query)
+        row = reader.options(**self.properties).load().first()
         return row["lo"], row["hi"]
 
     def read(self, table: str, split: RangeSplit | None = None) -> DataFrame:

@@ -161,8 +161,13 @@ def start_order_fact_stream(
 
 
 def _latest_compaction(spark: SparkSession, output_dir: str) -> int | None:
-    done = [int(name.split("=", 1)[1]) for name in list_folders(spark, f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}")
-            if name.startswith("through_batch=") and path_exists(spark, f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}/{name}/_SUCCESS")]
+    """Last batch covered by a finished compaction (one whose write completed), if any."""
+    folder = f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}"
+    done = [
+        int(name.split("=", 1)[1])
+        for name in list_folders(spark, folder)
+        if name.startswith("through_batch=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")
+    ]
     return max(done) if done else None
 
 
@@ -198,8 +203,12 @@ def compact_changes(spark: SparkSession, output_dir: str) -> int | None:
     return int(last)
 
 
+def _money_of(cents: F.Column) -> F.Column:
+    return (cents.cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY)
+
+
 def _money(cents: str) -> F.Column:
-    return (F.col(cents).cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY)
+    return _money_of(F.col(cents))
 
 
 def current_fact_exact(changes: DataFrame) -> DataFrame:
@@ -220,5 +229,5 @@ def current_fact_exact(changes: DataFrame) -> DataFrame:
         "lineitems_count",
         _money("option_cents").alias("option_revenue"),
         "has_discount",
-        ((F.col("gross_cents") + F.col("option_cents")).cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY).alias("net_order_revenue"),
+        _money_of(F.col("gross_cents") + F.col("option_cents")).alias("net_order_revenue"),
     )
