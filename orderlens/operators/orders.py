@@ -7,9 +7,11 @@ order of the extract is in it, including undated orders and orders dated
 after the as-of date; the customer and location datasets apply the cut.
 
 Items and options are rolled up in a single aggregation over their union,
-keyed by ``order_id``: one shuffle, no join, and the partial aggregation
-before the shuffle absorbs orders with many lines. Options whose order has
-no usable item line are dropped after the roll-up.
+keyed by ``order_id``: one shuffle of the wide rows, and the partial
+aggregation before the shuffle absorbs orders with many lines. Options
+whose order has no usable item line are dropped after the roll-up. The
+distinct line count is a separate narrow aggregation of the two key
+columns, joined on the same partitioning.
 """
 
 from __future__ import annotations
@@ -105,6 +107,21 @@ def _option_rows(options: DataFrame) -> DataFrame:
     )
 
 
+def distinct_line_counts(items: DataFrame) -> DataFrame:
+    """Per order, the number of distinct line numbers among its key-complete item rows.
+
+    Counted on the two key columns alone (narrow rows, hash aggregation,
+    duplicates removed on each map task before the shuffle).
+    """
+    return (
+        drop_missing_keys(items)
+        .select("order_id", "lineitem_id")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("lineitems_count"))
+    )
+
+
 def order_fact_exact(items: DataFrame, options: DataFrame) -> DataFrame:
     """The order fact with exact (decimal) money columns and no as-of stamp.
 
@@ -112,9 +129,13 @@ def order_fact_exact(items: DataFrame, options: DataFrame) -> DataFrame:
     order's lines, compared as stored: deterministic, and a value one of the
     lines holds. Every other operator that needs order totals starts here,
     so sums stay exact until they are published.
+
+    The distinct line count comes from its own narrow aggregation joined on
+    ``order_id``; both sides are already partitioned by ``order_id``, so the
+    join adds no shuffle, and consumers that do not read the count skip it.
     """
     rows = _item_rows(items).unionByName(_option_rows(options))
-    return (
+    totals = (
         rows.groupBy("order_id")
         .agg(
             F.min("user_id").alias("user_id"),
@@ -122,24 +143,26 @@ def order_fact_exact(items: DataFrame, options: DataFrame) -> DataFrame:
             F.min("order_date").alias("order_date"),
             F.max("loyalty").alias("order_loyalty_flag"),
             F.coalesce(F.sum("item_amount"), F.lit(0).cast(SUM_MONEY)).alias("gross_item_revenue"),
-            F.count_distinct("lineitem_id").alias("lineitems_count"),
             F.coalesce(F.sum("option_amount"), F.lit(0).cast(SUM_MONEY)).alias("option_revenue"),
             F.coalesce(F.max("discount"), F.lit(0)).alias("has_discount"),
             F.max("is_item").alias("has_items"),
         )
         .where(F.col("has_items") == 1)
-        .select(
-            "order_id",
-            "user_id",
-            "restaurant_id",
-            "order_date",
-            "order_loyalty_flag",
-            "gross_item_revenue",
-            "lineitems_count",
-            "option_revenue",
-            "has_discount",
-            (F.col("gross_item_revenue") + F.col("option_revenue")).cast(SUM_MONEY).alias("net_order_revenue"),
-        )
+    )
+    # A merge join: both sides are partitioned and sorted by order_id already, and the
+    # counts grow with the orders, so broadcasting them would not pay.
+    lines = distinct_line_counts(items).hint("merge")
+    return totals.join(lines, on="order_id", how="left").select(
+        "order_id",
+        "user_id",
+        "restaurant_id",
+        "order_date",
+        "order_loyalty_flag",
+        "gross_item_revenue",
+        "lineitems_count",
+        "option_revenue",
+        "has_discount",
+        (F.col("gross_item_revenue") + F.col("option_revenue")).cast(SUM_MONEY).alias("net_order_revenue"),
     )
 
 

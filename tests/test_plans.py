@@ -20,11 +20,13 @@ def folder(data_dir):
 def test_fact_reads_only_needed_columns_and_runs_in_the_jvm(spark, folder):
     p = plan(runs.fact_order_revenue(spark, folder))
     schemas = [line for line in p.splitlines() if "ReadSchema" in line]
-    assert len(schemas) == 2
+    assert len(schemas) == 3  # items (wide), items (the two keys), options
     assert not any("item_name" in s or "option_name" in s for s in schemas)
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(lineitem_id)]" in p
     assert "Python" not in p and "ArrowEval" not in p
-    assert "Join" not in p
+    # The line count joins on the existing order_id partitioning: three shuffles in all
+    # (wide rows by order, narrow key pairs, narrow counts), none of them for the join.
+    assert "SortMergeJoin" in p and p.count("Exchange hashpartitioning") == 3
 
 
 def test_snapshot_is_one_aggregation_without_joins(spark, folder):
