@@ -45,6 +45,11 @@ def date_lit(value: DateLike) -> Column:
     return F.lit(as_date(value))
 
 
+def loyalty_flag(value: Column) -> Column:
+    """1 for a loyalty line, 0 for a non-loyalty line, NULL when unknown or unreadable."""
+    return value.try_cast(T.BooleanType()).cast(T.IntegerType())
+
+
 def drop_missing_keys(df: DataFrame) -> DataFrame:
     """Rows with both ``order_id`` and ``lineitem_id`` present."""
     return df.where(F.col("order_id").isNotNull() & F.col("lineitem_id").isNotNull())
@@ -82,7 +87,7 @@ def _item_rows(items: DataFrame) -> DataFrame:
         "user_id",
         "restaurant_id",
         utc_date(creation_ts).alias("order_date"),
-        F.col("is_loyalty").cast(T.IntegerType()).alias("loyalty"),
+        loyalty_flag(F.col("is_loyalty")).alias("loyalty"),
         line_amount(F.col("item_price"), F.col("item_quantity")).alias("item_amount"),
         F.lit(None).cast(SUM_MONEY).alias("option_amount"),
         F.lit(None).cast(T.IntegerType()).alias("discount"),

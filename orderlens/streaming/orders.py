@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import line_amount
 from orderlens.functions.timeparse import parse_utc_timestamp, utc_date
-from orderlens.operators.orders import drop_missing_keys
+from orderlens.operators.orders import drop_missing_keys, loyalty_flag
 from orderlens.schemas import ORDER_ITEM_OPTIONS, ORDER_ITEMS, SUM_MONEY
 from orderlens.sources.layout import list_folders, path_exists
 
@@ -71,7 +71,7 @@ def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
         "user_id",
         "restaurant_id",
         F.unix_date(utc_date(parse_utc_timestamp(F.col("creation_time_utc")))).alias("order_day"),
-        F.col("is_loyalty").cast(T.IntegerType()).alias("loyalty"),
+        loyalty_flag(F.col("is_loyalty")).alias("loyalty"),
         _cents(line_amount(F.col("item_price"), F.col("item_quantity"))).alias("item_cents"),
         F.lit(0).cast(T.LongType()).alias("option_cents"),
         F.lit(None).cast(T.IntegerType()).alias("discount"),

@@ -56,7 +56,11 @@ CASES = {
     "weekday_location_revenue": ({}, {"as_of": D}),
     "customer_cohorts": ({}, {"as_of": D, "active_days": 90}),
 }
-ALIASES = {"daily_refresh": ("curated_row_counts", {"as_of": D}), "backfill_curated_range": ("backfill_row_counts", {"first": B_FIRST, "last": B_LAST})}
+ALIASES = {
+    "daily_refresh": ("curated_row_counts", {"as_of": D}),
+    "backfill_curated_range": ("backfill_row_counts", {"first": B_FIRST, "last": B_LAST}),
+    "build_curated": ("run_log", {"as_of": D}),
+}
 
 
 def _norm(row):
