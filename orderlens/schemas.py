@@ -2,7 +2,7 @@
 
 Source tables are read with these schemas where the reader allows it, so a
 changed column type shows up as a check failure instead of a silent cast.
-The curated schemas are the published contract of each dataset; the
+The curated schemas are the published shape of each dataset; the
 ``as_of_date`` partition column is listed last.
 """
 
