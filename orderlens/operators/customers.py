@@ -87,6 +87,28 @@ def customer_daily_snapshot(
     return publish_snapshot(customer_snapshot_exact(fact_exact, as_of, windows), windows)
 
 
+def customer_lifetime_value(fact_exact: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per customer, over orders dated on or before D: net spend, orders, last order and loyalty orders."""
+    return (
+        orders_up_to(fact_exact, as_of)
+        .groupBy("user_id")
+        .agg(
+            F.sum("net_order_revenue").alias("ltv"),
+            F.count(F.lit(1)).alias("orders_to_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_if(F.col("order_loyalty_flag") == 1).alias("loyal_orders_to_date"),
+        )
+        .select(
+            "user_id",
+            to_double(F.col("ltv")).alias("ltv_to_date"),
+            "orders_to_date",
+            "last_order_date",
+            "loyal_orders_to_date",
+            date_lit(as_of).alias("as_of_date"),
+        )
+    )
+
+
 def customer_trailing_window(fact_exact: DataFrame, as_of: DateLike, days: int) -> DataFrame:
     """Per customer, net spend and orders dated from D minus ``days`` to D, both included.
 

@@ -171,6 +171,46 @@ def order_fact_exact(items: DataFrame, options: DataFrame) -> DataFrame:
     )
 
 
+def order_item_rollup(items: DataFrame) -> DataFrame:
+    """Per order, from its item lines alone: customer, location, date, loyalty, item revenue, lines."""
+    totals = (
+        _item_rows(items)
+        .groupBy("order_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("restaurant_id").alias("restaurant_id"),
+            F.min("order_date").alias("order_date"),
+            F.max("loyalty").alias("order_loyalty_flag"),
+            F.coalesce(F.sum("item_amount"), F.lit(0).cast(SUM_MONEY)).alias("gross_item_revenue"),
+        )
+    )
+    return totals.join(distinct_line_counts(items).hint("merge"), on="order_id", how="left").select(
+        "order_id",
+        "user_id",
+        "restaurant_id",
+        "order_date",
+        "order_loyalty_flag",
+        to_double(F.col("gross_item_revenue")).alias("gross_item_revenue"),
+        "lineitems_count",
+    )
+
+
+def order_option_rollup(options: DataFrame) -> DataFrame:
+    """Per order, from its options alone (whatever their line number): option revenue and discount flag.
+
+    Orders with options but no item lines are included here; the fact drops them.
+    """
+    return (
+        _option_rows(options)
+        .groupBy("order_id")
+        .agg(
+            F.coalesce(F.sum("option_amount"), F.lit(0).cast(SUM_MONEY)).alias("option_revenue"),
+            F.coalesce(F.max("discount"), F.lit(0)).alias("has_discount"),
+        )
+        .select("order_id", to_double(F.col("option_revenue")).alias("option_revenue"), "has_discount")
+    )
+
+
 MONEY_COLUMNS = ("gross_item_revenue", "option_revenue", "net_order_revenue")
 
 

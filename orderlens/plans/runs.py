@@ -73,6 +73,20 @@ def fact_order_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return orders.publish_fact(_fact(spark, folder), as_of)
 
 
+def order_item_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    items, _ = _orders(spark, folder)
+    return orders.order_item_rollup(items)
+
+
+def order_option_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    _, options = _orders(spark, folder)
+    return orders.order_option_rollup(options)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_lifetime_value(_fact(spark, folder), as_of)
+
+
 def orders_outside_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return orders.orders_outside_as_of(_fact(spark, folder), as_of)
 

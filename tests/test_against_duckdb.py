@@ -52,6 +52,9 @@ CASES = {
     "extract_snapshot": ({}, {"extract_date": D}),
     "extract_reconciliation": ({}, {}),
     "partition_row_counts": ({}, {"first": FIRST, "second": SECOND}),
+    "order_item_rollup": ({}, {}),
+    "order_option_rollup": ({}, {}),
+    "customer_lifetime_value": ({}, {"as_of": D}),
     "holiday_order_kpis": ({}, {"as_of": D}),
     "weekday_location_revenue": ({}, {"as_of": D}),
     "customer_cohorts": ({}, {"as_of": D, "active_days": 90}),
