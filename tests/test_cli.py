@@ -20,5 +20,4 @@ def test_extract_build_register(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert "raw/order_items/extract_date=2024-03-31/" in out
     assert "curated/snapshots/customer_rfm_daily" in out
-    counts = {r.table_name: r.row_count for r in spark.table("cli_lake.fact_order_revenue").groupBy().count().selectExpr("'fact_order_revenue' AS table_name", "count AS row_count").collect()}
-    assert counts == {"fact_order_revenue": 9}
+    assert spark.table("cli_lake.fact_order_revenue").count() == 9

@@ -5,7 +5,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.operators.rfm import PROBABILITIES, approx_cutoffs, exact_cutoffs
 
@@ -80,4 +79,3 @@ def test_no_values_no_cutoffs(spark):
 def test_exact_has_no_global_sort_or_single_group_collect(spark):
     plan = exact_cutoffs(value_frame(spark, {"a": [1, 2, 3]}), ["g"])._jdf.queryExecution().executedPlan().toString()
     assert "percentile_disc" not in plan and "collect_list" not in plan
-    assert F is not None
