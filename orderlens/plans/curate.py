@@ -75,7 +75,11 @@ def build_curated(
     fact = fact_from_published(read_partition(spark, root, "fact_order_revenue", as_of, CURATED["fact_order_revenue"]))
 
     overwrite_partition(customer_daily_snapshot(fact, as_of), root, "customer_daily_snapshot", as_of)
-    snapshot = read_partition(spark, root, "customer_daily_snapshot", as_of, CURATED["customer_daily_snapshot"])
+    # Read through the partitioned dataset (pruned to D), so as_of_date is a column the
+    # cutoffs join on, not a constant that would turn that join into a cross join.
+    snapshot = read_dataset(spark, root, "customer_daily_snapshot", CURATED["customer_daily_snapshot"]).where(
+        F.col("as_of_date") == F.lit(as_of)
+    )
 
     overwrite_partition(rfm_from_snapshot(snapshot, exact=exact), root, "customer_rfm_daily", as_of)
     overwrite_partition(location_daily_perf(fact, as_of), root, "location_daily_perf", as_of)
