@@ -2,7 +2,8 @@
 
 Customers are matched on ``user_id`` with NULL matching NULL, so the guest
 pseudo-customer is compared with itself. Both dates are computed in one
-pass over the fact (see ``customers.customer_snapshots_exact``).
+pass over the fact (see ``customers.customer_snapshots_exact``) and set side
+by side by one aggregation per customer, not by a self-join.
 """
 
 from __future__ import annotations
@@ -26,8 +27,19 @@ def _check_order(first: DateLike, second: DateLike):
     return d1, d2
 
 
-def _at(df: DataFrame, day) -> DataFrame:
-    return df.where(F.col("as_of_date") == F.lit(day))
+def _pivot_dates(df: DataFrame, first, second, columns: list[str]) -> DataFrame:
+    """One row per customer with each column at both dates, from rows of both dates.
+
+    A single aggregation by ``user_id`` (NULL groups with NULL) instead of a
+    self-join, so the input is computed once and nothing is joined.
+    """
+    at_first = F.col("as_of_date") == F.lit(first)
+    at_second = F.col("as_of_date") == F.lit(second)
+    aggs = [F.count_if(at_first).alias("_rows_first"), F.count_if(at_second).alias("_rows_second")]
+    for c in columns:
+        aggs.append(F.max(F.when(at_first, F.col(c))).alias(f"{c}_first"))
+        aggs.append(F.max(F.when(at_second, F.col(c))).alias(f"{c}_second"))
+    return df.groupBy("user_id").agg(*aggs).where(F.col("_rows_second") > 0)
 
 
 def segment_migration(fact_exact: DataFrame, first: DateLike, second: DateLike) -> DataFrame:
@@ -37,35 +49,29 @@ def segment_migration(fact_exact: DataFrame, first: DateLike, second: DateLike)
     """
     d1, d2 = _check_order(first, second)
     rfm = rfm_for_dates(fact_exact, [d1, d2]).select("user_id", "segment", "as_of_date")
-    before = _at(rfm, d1).select(F.col("user_id").alias("_u1"), F.col("segment").alias("from_segment"))
-    after = _at(rfm, d2).select("user_id", F.col("segment").alias("to_segment"))
-    return (
-        after.join(before, after["user_id"].eqNullSafe(before["_u1"]), "left")
-        .groupBy(F.coalesce(F.col("from_segment"), F.lit("none")).alias("from_segment"), "to_segment")
-        .agg(F.count(F.lit(1)).alias("customers"))
+    pairs = _pivot_dates(rfm, d1, d2, ["segment"])
+    from_segment = F.when(F.col("_rows_first") > 0, F.col("segment_first")).otherwise(F.lit("none"))
+    return pairs.groupBy(from_segment.alias("from_segment"), F.col("segment_second").alias("to_segment")).agg(
+        F.count(F.lit(1)).alias("customers")
     )
 
 
 def customer_value_change(fact_exact: DataFrame, first: DateLike, second: DateLike) -> DataFrame:
     """Per customer present at the second date: change in lifetime spend, orders and 90-day spend."""
     d1, d2 = _check_order(first, second)
-    snaps = customer_snapshots_exact(fact_exact, [d1, d2]).select(
-        "user_id", "ltv_to_date", "orders_to_date", "spend_last_90d", "as_of_date"
-    )
-    before = _at(snaps, d1).select(
-        F.col("user_id").alias("_u1"),
-        F.col("ltv_to_date").alias("_ltv1"),
-        F.col("orders_to_date").alias("_orders1"),
-        F.col("spend_last_90d").alias("_spend1"),
-    )
-    after = _at(snaps, d2)
+    snaps = customer_snapshots_exact(fact_exact, [d1, d2])
+    both = _pivot_dates(snaps, d1, d2, ["ltv_to_date", "orders_to_date", "spend_last_90d"])
     zero = F.lit(0).cast(SUM_MONEY)
-    return after.join(before, after["user_id"].eqNullSafe(before["_u1"]), "left").select(
+    return both.select(
         "user_id",
-        to_double(F.col("ltv_to_date") - F.coalesce(F.col("_ltv1"), zero)).alias("ltv_change"),
-        (F.col("orders_to_date") - F.coalesce(F.col("_orders1"), F.lit(0).cast(T.LongType()))).alias("orders_change"),
-        to_double(F.col("spend_last_90d") - F.coalesce(F.col("_spend1"), zero)).alias("spend_90d_change"),
-        F.col("_orders1").isNull().alias("new_customer"),
+        to_double(F.col("ltv_to_date_second") - F.coalesce(F.col("ltv_to_date_first"), zero)).alias("ltv_change"),
+        (F.col("orders_to_date_second") - F.coalesce(F.col("orders_to_date_first"), F.lit(0).cast(T.LongType()))).alias(
+            "orders_change"
+        ),
+        to_double(F.col("spend_last_90d_second") - F.coalesce(F.col("spend_last_90d_first"), zero)).alias(
+            "spend_90d_change"
+        ),
+        (F.col("_rows_first") == 0).alias("new_customer"),
     )
 
 
