@@ -52,6 +52,7 @@ CASES = {
     "extract_snapshot": ({}, {"extract_date": D}),
     "extract_reconciliation": ({}, {}),
     "partition_row_counts": ({}, {"first": FIRST, "second": SECOND}),
+    "raw_schema_check": ({}, {}),
     "order_item_rollup": ({}, {}),
     "order_option_rollup": ({}, {}),
     "customer_lifetime_value": ({}, {"as_of": D}),
