@@ -132,8 +132,14 @@ def start_order_fact_stream(
     files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that writes order versions under ``output_dir``."""
+    """Start the stream that writes order versions under ``output_dir``.
+
+    With ``compact_every`` = k, every k-th micro-batch also folds all versions
+    so far into a compaction: the upserted table, one row per order, that
+    readers start from.
+    """
     items, options = read_order_streams(spark, items_dir, options_dir, files_per_batch)
     versions = order_versions(order_row_stream(items, options))
     target = f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}"
@@ -151,6 +157,8 @@ def start_order_fact_stream(
             "has_discount",
         )
         published.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, output_dir, through=batch_id)
 
     writer = versions.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -182,14 +190,15 @@ def read_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     return compacted.unionByName(batches.where(F.col("batch_id") > F.lit(through)))
 
 
-def compact_changes(spark: SparkSession, output_dir: str) -> int | None:
-    """Write each order's latest version so far into a new compaction; returns its last batch id.
+def compact_changes(spark: SparkSession, output_dir: str, through: int | None = None) -> int | None:
+    """Write each order's latest version up to batch ``through`` (default: the last written) into a
+    new compaction; returns that batch id.
 
     Earlier folders are left in place; readers skip what the compaction covers.
     """
     base = output_dir.rstrip("/")
     changes = read_changes(spark, base)
-    last = changes.agg(F.max("batch_id").alias("m")).first()["m"]
+    last = through if through is not None else changes.agg(F.max("batch_id").alias("m")).first()["m"]
     if last is None:
         return None
     fields = [f.name for f in VERSION_SCHEMA.fields if f.name != "order_id"]

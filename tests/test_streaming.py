@@ -52,3 +52,19 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     last = compact_changes(spark, out)
     assert last > compacted_through
     assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(current_fact_exact(changes), 0)
+
+
+def test_stream_compacts_every_few_batches(spark, scratch):
+    items, options = edge_tables(spark)
+    in_items, in_options = os.path.join(scratch, "items"), os.path.join(scratch, "options")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for i, part in enumerate(items.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.write.parquet(f"{in_items}/{i}")
+    options.write.parquet(f"{in_options}/0")
+    q = start_order_fact_stream(
+        spark, f"{in_items}/*", f"{in_options}/*", out, ck, files_per_batch=1, available_now=True, compact_every=2
+    )
+    q.awaitTermination()
+    assert os.listdir(os.path.join(out, "compacted"))
+    batch = orders.order_fact_exact(items, options)
+    assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(batch, 0)
