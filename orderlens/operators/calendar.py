@@ -8,7 +8,7 @@ than the limit is joined with a shuffle instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,3 +104,36 @@ def customer_cohorts(fact_exact: DataFrame, as_of: DateLike, active_days: int =
         to_double(F.col("_revenue")).alias("revenue_to_date"),
         (F.col("active_customers").cast(T.DoubleType()) / F.col("customers").cast(T.DoubleType())).alias("active_share"),
     )
+
+
+def weekly_location_trend(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per location and calendar week up to D: orders, revenue, AOV and the change on the week before.
+
+    Weeks start on Monday (the calendar's ``day_of_week`` 1); ``week_of_year``
+    is the calendar's week number. ``previous_week_revenue`` is the same
+    location's revenue in the week seven days earlier, NULL when it had no
+    orders. Orders on dates missing from the calendar form a row with a NULL
+    week. The window per location holds one row per week.
+    """
+    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, ["day_of_week", "week_of_year"])
+    week_start = F.date_sub(F.col("order_date"), (F.col("day_of_week") - F.lit(1)).cast(T.IntegerType()))
+    weekly = joined.groupBy("restaurant_id", week_start.alias("week_start")).agg(
+        F.max("week_of_year").alias("week_of_year"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("net_order_revenue").alias("_revenue"),
+    )
+    week_before = (
+        Window.partitionBy("restaurant_id").orderBy(F.unix_date(F.col("week_start"))).rangeBetween(-7, -7)
+    )
+    # A NULL week has no week before it (a range frame would otherwise match the NULL row itself).
+    previous = F.when(F.col("week_start").isNotNull(), F.sum("_revenue").over(week_before))
+    return weekly.select(
+        "restaurant_id",
+        "week_start",
+        "week_of_year",
+        "orders",
+        to_double(F.col("_revenue")).alias("revenue"),
+        ratio(F.col("_revenue"), F.col("orders")).alias("aov"),
+        to_double(previous).alias("previous_week_revenue"),
+        to_double(F.col("_revenue") - previous).alias("revenue_change"),
+    )

@@ -369,3 +369,10 @@ def customer_cohorts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
     from orderlens.operators import calendar
 
     return calendar.customer_cohorts(_fact(spark, folder), as_of)
+
+
+def weekly_location_trend(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from orderlens.operators import calendar
+
+    src = _source(spark, folder)
+    return calendar.weekly_location_trend(_fact(spark, folder), src.read("date_dim"), as_of)

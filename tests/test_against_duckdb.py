@@ -59,6 +59,7 @@ CASES = {
     "holiday_order_kpis": ({}, {"as_of": D}),
     "weekday_location_revenue": ({}, {"as_of": D}),
     "customer_cohorts": ({}, {"as_of": D, "active_days": 90}),
+    "weekly_location_trend": ({}, {"as_of": D}),
 }
 ALIASES = {
     "daily_refresh": ("curated_row_counts", {"as_of": D}),

@@ -165,3 +165,28 @@ def test_top_k_ties_keep_smaller_id(spark):
     assert [r.restaurant_id for r in top] == ["r1"]
     snap = customers.customer_snapshot_exact(fact, AS_OF)
     assert [r.user_id for r in reports.top_customers_ltv(snap, k=2).collect()] == ["a", "b"]
+
+
+def test_weekly_trend_compares_with_the_calendar_week_before(spark):
+    from orderlens.operators import calendar
+
+    items, options = edge_tables(
+        spark,
+        items=[
+            item(1, 1, "a", "r1", "2024-03-04 10:00:00", False, "10.00", 1),  # Monday, week 10
+            item(2, 1, "a", "r1", "2024-03-17 10:00:00", False, "4.00", 1),  # Sunday, week 11
+            item(3, 1, "a", "r1", "2024-03-25 10:00:00", False, "6.00", 1),  # Monday, week 13 (12 empty)
+            item(4, 1, "a", "r1", "2030-01-01 10:00:00", False, "1.00", 1),  # not in the calendar
+        ],
+        options=[],
+    )
+    days = [D(2024, 3, 4) + dt.timedelta(days=i) for i in range(28)]
+    cal = spark.createDataFrame(
+        [(d, d.isoweekday(), d.isocalendar()[1]) for d in days], "date_key date, day_of_week int, week_of_year int"
+    )
+    fact = orders.order_fact_exact(items, options)
+    rows = {r.week_start: r for r in calendar.weekly_location_trend(fact, cal, D(2030, 12, 31)).collect()}
+    assert rows[D(2024, 3, 4)].previous_week_revenue is None
+    assert (rows[D(2024, 3, 11)].previous_week_revenue, rows[D(2024, 3, 11)].revenue_change) == (10.0, -6.0)
+    assert rows[D(2024, 3, 25)].previous_week_revenue is None
+    assert rows[None].orders == 1 and rows[None].previous_week_revenue is None
