@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from orderlens.functions.money import to_double
 from orderlens.functions.timeparse import parse_creation_time, utc_date
 from orderlens.operators.customers import customer_snapshots_exact
-from orderlens.operators.orders import DateLike, as_date, order_fact_exact
+from orderlens.operators import orders as orders_mod
+from orderlens.operators.orders import DateLike, as_date, drop_missing_keys
 from orderlens.operators.rfm import rfm_for_dates
 from orderlens.schemas import SUM_MONEY
 
@@ -101,24 +102,77 @@ def earlier_extract(items: DataFrame, options: DataFrame, first_extract: DateLik
 def late_line_restatement(
     items: DataFrame, options: DataFrame, first_extract: DateLike, second_extract: DateLike
 ) -> DataFrame:
-    """Orders new in, or restated by, the later extract compared with the earlier one."""
-    _check_order(first_extract, second_extract)
-    early_items, early_options = earlier_extract(items, options, first_extract)
-    before = order_fact_exact(early_items, early_options)
-    after = order_fact_exact(items, options)
-    b = before.select(F.col("order_id").alias("_oid"), *[F.col(c).alias(f"_b_{c}") for c in COMPARED])
-    joined = after.join(b, after["order_id"] == b["_oid"], "left")
+    """Orders new in, or restated by, the later extract compared with the earlier one.
+
+    The earlier extract holds the item rows timed on or before its date and
+    the options of their orders. Both versions of the fact come from one
+    aggregation per order: item rows carry an "early" mark, and an order's
+    options count in the earlier version whenever it has early key-complete
+    lines (its id then occurs among the early rows). No second fact and no
+    join between the two.
+    """
+    d1, _ = _check_order(first_extract, second_extract)
+    ts = parse_creation_time(F.col("creation_time_utc"), items.schema["creation_time_utc"].dataType)
+    marked = items.withColumn("_early", F.coalesce(utc_date(ts) <= F.lit(d1), F.lit(False)))
+    item_rows = orders_mod._item_rows(marked, extra=["_early"])
+    option_rows = orders_mod._option_rows(options).withColumn("_early", F.lit(None).cast(T.BooleanType()))
+    early = F.col("_early")
+
+    def early_only(c: str):
+        return F.when(early, F.col(c))
+
+    zero = F.lit(0).cast(SUM_MONEY)
+    both = (
+        item_rows.unionByName(option_rows)
+        .groupBy("order_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("restaurant_id").alias("restaurant_id"),
+            F.min("order_date").alias("order_date"),
+            F.max("loyalty").alias("order_loyalty_flag"),
+            F.coalesce(F.sum("item_amount"), zero).alias("gross_item_revenue"),
+            F.coalesce(F.sum("option_amount"), zero).alias("option_revenue"),
+            F.coalesce(F.max("discount"), F.lit(0)).alias("has_discount"),
+            F.max("is_item").alias("has_items"),
+            F.min(early_only("user_id")).alias("_b_user_id"),
+            F.min(early_only("restaurant_id")).alias("_b_restaurant_id"),
+            F.min(early_only("order_date")).alias("_b_order_date"),
+            F.max(early_only("loyalty")).alias("_b_order_loyalty_flag"),
+            F.coalesce(F.sum(early_only("item_amount")), zero).alias("_b_gross_item_revenue"),
+            F.max(F.when(early, F.lit(1)).otherwise(F.lit(0))).alias("_has_early"),
+        )
+        .where(F.col("has_items") == 1)
+    )
+    lines = (
+        drop_missing_keys(marked)
+        .groupBy("order_id", "lineitem_id")
+        .agg(F.max("_early").alias("_early"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("lineitems_count"), F.count_if(F.col("_early")).alias("_b_lineitems_count"))
+        .hint("merge")
+    )
+    had = F.col("_has_early") == 1
+    facts = both.join(lines, on="order_id", how="left").withColumns(
+        {
+            "net_order_revenue": F.col("gross_item_revenue") + F.col("option_revenue"),
+            "_b_option_revenue": F.when(had, F.col("option_revenue")),
+            "_b_has_discount": F.when(had, F.col("has_discount")),
+        }
+    )
+    facts = facts.withColumn(
+        "_b_net_order_revenue", F.when(had, F.col("_b_gross_item_revenue") + F.col("_b_option_revenue"))
+    )
     differs = F.lit(False)
     for c in COMPARED:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-    change = F.when(F.col("_oid").isNull(), F.lit("new")).when(differs, F.lit("restated"))
+    change = F.when(~had, F.lit("new")).when(differs, F.lit("restated"))
     return (
-        joined.withColumn("change", change)
+        facts.withColumn("change", change)
         .where(F.col("change").isNotNull())
         .select(
             "order_id",
             "change",
-            F.col("_b_order_date").alias("order_date_before"),
+            F.when(had, F.col("_b_order_date")).alias("order_date_before"),
             F.col("order_date").alias("order_date_after"),
             to_double(F.col("_b_net_order_revenue")).alias("net_before"),
             to_double(F.col("net_order_revenue")).alias("net_after"),

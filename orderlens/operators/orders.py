@@ -78,10 +78,11 @@ def clean_order_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def _item_rows(items: DataFrame) -> DataFrame:
+def _item_rows(items: DataFrame, extra: tuple | list = ()) -> DataFrame:
     creation_type = items.schema["creation_time_utc"].dataType
     creation_ts = parse_creation_time(F.col("creation_time_utc"), creation_type)
     return drop_missing_keys(items).select(
+        *extra,
         "order_id",
         "lineitem_id",
         "user_id",
