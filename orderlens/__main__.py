@@ -34,6 +34,7 @@ def _source(spark: SparkSession, args):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="orderlens")
     parser.add_argument("command", choices=["extract", "build", "resume", "backfill", "register", "refresh"])
     parser.add_argument("--root", required=True, help="folder of the raw and curated layers")

@@ -53,6 +53,7 @@ def read_raw_orders(spark: SparkSession, root: str, extract_date: str) -> tuple[
 
 
 def write_run_log(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """Write the run log of D (the completion mark of its build) and return it read back."""
     rows = [(name, CURATED_FOLDERS[name], as_of.isoformat()) for name in DATASETS]
     path = join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat()))
     overwrite_folder(spark.createDataFrame(rows, RUN_LOG).coalesce(1), path)
@@ -60,6 +61,7 @@ def write_run_log(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
 
 
 def run_log_exists(spark: SparkSession, root: str, as_of: dt.date) -> bool:
+    """Whether the build of D finished (its run log was written completely)."""
     return _path_exists(spark, join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat())) + "_SUCCESS")
 
 
@@ -148,6 +150,7 @@ def publish_fact_partition(fact_exact: DataFrame, root: str, as_of) -> None:
 
 
 def read_published_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The published order fact over all dates written under ``root``."""
     return read_dataset(spark, root, "fact_order_revenue", CURATED["fact_order_revenue"])
 
 

@@ -28,18 +28,22 @@ CURATED_FOLDERS = {
 
 
 def join(root: str, relative: str) -> str:
+    """A path under the root."""
     return f"{root.rstrip('/')}/{relative}"
 
 
 def raw_folder(table: str, extract_date: str) -> str:
+    """Folder of one table's copy for one extract date, relative to the root."""
     return f"raw/{table}/extract_date={extract_date}/"
 
 
 def log_folder(job: str, column: str, value: str) -> str:
+    """Folder of one job's log for one date, relative to the root."""
     return f"logs/{job}/{column}={value}/"
 
 
 def partition_folder(dataset: str, as_of: dt.date) -> str:
+    """Folder of one curated dataset's partition for one as-of date, relative to the root."""
     return f"{CURATED_FOLDERS[dataset]}/as_of_date={as_of.isoformat()}/"
 
 
@@ -64,6 +68,7 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def today_utc() -> str:
+    """Today's date in UTC as YYYY-MM-DD, the default extract date."""
     return dt.datetime.now(dt.timezone.utc).date().isoformat()
 
 
