@@ -190,3 +190,20 @@ def test_weekly_trend_compares_with_the_calendar_week_before(spark):
     assert (rows[D(2024, 3, 11)].previous_week_revenue, rows[D(2024, 3, 11)].revenue_change) == (10.0, -6.0)
     assert rows[D(2024, 3, 25)].previous_week_revenue is None
     assert rows[None].orders == 1 and rows[None].previous_week_revenue is None
+
+
+def test_fact_does_not_depend_on_the_session_time_zone(spark, edge):
+    items, options, _ = edge
+    utc = sorted(tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = sorted(tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect())
+        fact = orders.order_fact_exact(items, options)
+        snap_other = sorted(tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    fact = orders.order_fact_exact(items, options)
+    snap_utc = sorted(tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect())
+    assert other == utc
+    assert snap_other == snap_utc
