@@ -194,16 +194,16 @@ def test_weekly_trend_compares_with_the_calendar_week_before(spark):
 
 def test_fact_does_not_depend_on_the_session_time_zone(spark, edge):
     items, options, _ = edge
-    utc = sorted(tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect())
+    utc = sorted((tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect()), key=str)
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
-        other = sorted(tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect())
+        other = sorted((tuple(r) for r in orders.fact_order_revenue(items, options, AS_OF).collect()), key=str)
         fact = orders.order_fact_exact(items, options)
-        snap_other = sorted(tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect())
+        snap_other = sorted((tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect()), key=str)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     fact = orders.order_fact_exact(items, options)
-    snap_utc = sorted(tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect())
+    snap_utc = sorted((tuple(r) for r in customers.customer_daily_snapshot(fact, AS_OF).collect()), key=str)
     assert other == utc
     assert snap_other == snap_utc
