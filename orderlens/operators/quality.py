@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.money import line_amount, to_double
 from orderlens.functions.timeparse import parse_creation_time
-from orderlens.operators.orders import drop_missing_keys
+from orderlens.operators.orders import date_lit, drop_missing_keys
 from orderlens.schemas import EXPECTED_RAW_TYPES, SUM_MONEY
 
 ITEM_COLUMNS = [
@@ -169,8 +169,6 @@ def duplicate_item_lines(items: DataFrame) -> DataFrame:
 
 def revenue_reconciliation(fact_exact: DataFrame, as_of, snapshot: DataFrame, locations: DataFrame) -> DataFrame:
     """One row tying out order counts and revenue across fact, customer snapshot and locations."""
-    from orderlens.operators.orders import date_lit
-
     d = date_lit(as_of)
     zero_long = F.lit(0).cast(T.LongType())
     # One tagged row stream and one aggregate: no join between the three totals.

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, history, locations, orders, quality, reports, rfm
+from orderlens.operators import calendar, customers, history, locations, orders, quality, reports, rfm
 from orderlens.operators.dates import date_range
 from orderlens.plans import curate, dashboard, extract, refresh
 from orderlens.session import materialize, new_work_dir, use_utc
@@ -403,30 +403,22 @@ def _iso(value) -> str:
 
 def holiday_order_kpis(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Orders, revenue and AOV on holidays, weekends and other days up to D."""
-    from orderlens.operators import calendar
-
     src = _source(spark, folder)
     return calendar.holiday_order_kpis(_fact(spark, folder), src.read("date_dim"), as_of)
 
 
 def weekday_location_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Orders, revenue and AOV per location and day of the week up to D."""
-    from orderlens.operators import calendar
-
     src = _source(spark, folder)
     return calendar.weekday_location_revenue(_fact(spark, folder), src.read("date_dim"), as_of)
 
 
 def customer_cohorts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers by month of first order, with how many are still active at D."""
-    from orderlens.operators import calendar
-
     return calendar.customer_cohorts(_fact(spark, folder), as_of)
 
 
 def weekly_location_trend(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per location and calendar week: orders, revenue, AOV and change on the week before."""
-    from orderlens.operators import calendar
-
     src = _source(spark, folder)
     return calendar.weekly_location_trend(_fact(spark, folder), src.read("date_dim"), as_of)
