@@ -7,15 +7,17 @@ smallest k with k/n >= p, in the ascending list of the metric's n values.
 
 Exact cutoffs are found without gathering all values in one place:
 
-1. one aggregation sketches each metric (``percentile_approx``) and counts it;
+1. a mergeable quantile sketch (KLL) of each metric is built in two levels:
+   per metric and hash salt of the value, then merged per metric, so no
+   single task merges every map task's partial sketch;
 2. the sketch gives, per p, a narrow value band around the target position;
    one counting pass checks that the band really contains position k and
    widens it to the open side where it does not (so the answer is exact
-   even if the sketch were off);
+   whatever the sketch returned);
 3. only the values inside each band are ranked, to pick the k-th.
 
-Approximate cutoffs (relative rank error 0.01) are one sketch aggregation;
-they are what the curated build publishes by default.
+Approximate cutoffs (relative rank error 0.01) are one ``percentile_approx``
+aggregation, whose rank bound is deterministic.
 """
 
 from __future__ import annotations
@@ -40,11 +42,14 @@ METRICS = (("recency", "recency_days"), ("frequency", "frequency_90d"), ("moneta
 APPROX_ACCURACY = 100
 """Sketch accuracy of published approximate cutoffs: relative rank error 1/100."""
 
-SEARCH_ACCURACY = 10_000
-"""Sketch accuracy used to narrow the exact search."""
+SEARCH_SKETCH_K = 10_000
+"""Size of the KLL sketch that narrows the exact search (rank error about 0.02%)."""
 
-SEARCH_BAND = 4
-"""Half-width of the exact search band, in units of the sketch's rank error."""
+SEARCH_BAND = 0.001
+"""Half-width of the exact search band around each target, as a fraction of the rank."""
+
+SEARCH_SALTS = 64
+"""Number of first-level sketches per metric before the final merge."""
 
 RFM_COLUMNS = [
     "user_id",
@@ -99,24 +104,34 @@ def approx_cutoffs(values: DataFrame, keys: Sequence[str] = (), accuracy: int =
     return sketch.select(*g, F.explode(per_p).alias("_c")).select(*g, "_c.p", "_c.cutoff")
 
 
+def _narrowing_sketch(values: DataFrame, g: list[str], ranks: list[float], k: int, salts: int) -> DataFrame:
+    """Per group: value count and approximate quantiles at ``ranks``, from a two-level KLL sketch."""
+    salt = F.pmod(F.xxhash64(F.col("value")), F.lit(salts))
+    level1 = values.groupBy(*g, salt.alias("_salt")).agg(F.kll_sketch_agg_double("value", F.lit(k)).alias("_s"))
+    merged = level1.groupBy(*g).agg(F.kll_merge_agg_double("_s").alias("_s"))
+    return merged.select(
+        *g,
+        F.kll_sketch_get_n_double("_s").alias("n"),
+        F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit(r) for r in ranks])).alias("_q"),
+    )
+
+
 def exact_cutoffs(
     values: DataFrame,
     keys: Sequence[str] = (),
-    accuracy: int = SEARCH_ACCURACY,
-    band: int = SEARCH_BAND,
+    sketch_k: int = SEARCH_SKETCH_K,
+    band: float = SEARCH_BAND,
+    salts: int = SEARCH_SALTS,
 ) -> DataFrame:
     """Exact cutoffs: ``keys``, metric, p, cutoff (see module notes).
 
     ``values`` is scanned three times and should be materialized.
     """
     g = [*keys, "metric"]
-    width = band / accuracy
+    width = band
     lows = [max(p - width, 0.0) for p in PROBABILITIES]
     highs = [min(p + width, 1.0) for p in PROBABILITIES]
-    sketch = values.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", lows + highs, accuracy).alias("_q"),
-    )
+    sketch = _narrowing_sketch(values, g, lows + highs, sketch_k, salts)
     # Wide bounds: one row per group, so joining them never multiplies values.
     bounds_cols = [*g, "n"]
     for i, p in enumerate(PROBABILITIES):

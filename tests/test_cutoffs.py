@@ -40,7 +40,7 @@ def test_exact_survives_a_poor_sketch(spark):
     # A sketch this coarse misses the band often; the widening step must still find the exact value.
     rng = random.Random(7)
     vals = [round(rng.gauss(100, 30), 2) for _ in range(3000)]
-    got = {r.p: r.cutoff for r in exact_cutoffs(value_frame(spark, {"a": vals}), ["g"], accuracy=10, band=1).collect()}
+    got = {r.p: r.cutoff for r in exact_cutoffs(value_frame(spark, {"a": vals}), ["g"], sketch_k=8, band=0.0).collect()}
     for p in PROBABILITIES:
         assert got[p] == brute_force(vals, p)
 
