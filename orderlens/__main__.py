@@ -69,7 +69,16 @@ def main(argv=None) -> None:
         catalog.register_curated_tables(spark, args.database, args.root)
         out = catalog.visible_partition_counts(spark, args.database)
     else:
-        out, _ = refresh.daily_refresh(spark, _source(spark, args), args.root, day, args.database, exact=not args.approx)
+        out, _ = refresh.daily_refresh(
+            spark,
+            _source(spark, args),
+            args.root,
+            day,
+            args.database,
+            exact=not args.approx,
+            split_columns=splits,
+            parallel_reads=args.parallel_reads,
+        )
     out.show(truncate=False)
 
 

@@ -15,15 +15,26 @@ DEFAULT_DATABASE = "orderlens_curated"
 
 
 def daily_refresh(
-    spark: SparkSession, source, root: str, extract_date: str, database: str = DEFAULT_DATABASE, *, exact: bool = True
+    spark: SparkSession,
+    source,
+    root: str,
+    extract_date: str,
+    database: str = DEFAULT_DATABASE,
+    *,
+    exact: bool = True,
+    split_columns: dict[str, str] | None = None,
+    parallel_reads: int = 1,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Extract, build D = E, register, and answer the reports at D.
 
     Returns the rows per curated dataset visible in the catalog at D, and the
-    five report DataFrames.
+    five report DataFrames. ``split_columns`` and ``parallel_reads`` are
+    passed to the extract (parallel range reads of the large tables).
     """
     as_of = as_date(extract_date)
-    extract_snapshot(spark, source, root, as_of.isoformat())
+    extract_snapshot(
+        spark, source, root, as_of.isoformat(), split_columns=split_columns, parallel_reads=parallel_reads
+    )
     build_curated(spark, root, as_of.isoformat(), exact=exact)
     register_curated_tables(spark, database, root)
     counts = None
