@@ -234,7 +234,10 @@ def _members(metrics: DataFrame, members_only: bool) -> DataFrame:
 
 def rfm_cutoffs(fact_exact: DataFrame, as_of: DateLike, *, exact: bool = True, members_only: bool = False) -> DataFrame:
     """The twelve cutoffs at one as-of date: metric, p, cutoff."""
-    metrics = materialize(_members(rfm_metrics(customer_snapshot_exact(fact_exact, as_of)), members_only))
+    metrics = _members(rfm_metrics(customer_snapshot_exact(fact_exact, as_of)), members_only)
+    if exact:
+        # The exact search reads the metrics three times; the approximate one reads them once.
+        metrics = materialize(metrics)
     values = metric_values(metrics, [])
     found = exact_cutoffs(values) if exact else approx_cutoffs(values)
     return found.select("metric", "p", F.col("cutoff").cast(T.DoubleType()).alias("cutoff"))
