@@ -21,3 +21,17 @@ def test_extract_build_register(spark, scratch, capsys):
     assert "raw/order_items/extract_date=2024-03-31/" in out
     assert "curated/snapshots/customer_rfm_daily" in out
     assert spark.table("cli_lake.fact_order_revenue").count() == 9
+
+
+def test_refresh_with_parallel_reads(spark, scratch, capsys):
+    items, options = edge_tables(spark)
+    tables = os.path.join(scratch, "tables")
+    items.write.parquet(f"{tables}/order_items.parquet")
+    options.write.parquet(f"{tables}/order_item_options.parquet")
+    spark.createDataFrame([(dt.date(2024, 3, 31),)], "date_key date").write.parquet(f"{tables}/date_dim.parquet")
+    root = os.path.join(scratch, "lake")
+    main(["refresh", "--root", root, "--tables", tables, "--date", "2024-03-31", "--parallel-reads", "4", "--database", "cli_refresh"])
+    out = capsys.readouterr().out
+    assert "customer_rfm_daily" in out
+    raw = spark.read.parquet(f"{root}/raw/order_items/extract_date=2024-03-31/")
+    assert raw.count() == 13
