@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tokens import ID_TYPE, TextEncoder
+from orderlens.llm.tokens import ID_TYPE, text_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -35,7 +35,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
     step = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.slice(i, 256)

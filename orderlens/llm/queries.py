@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import packing, token_files
+from orderlens.llm import decontamination, packing, token_files
 from orderlens.llm.tables import stored
 from orderlens.session import new_work_dir
 
@@ -44,3 +44,17 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), 2, new_work_dir(spark, "token-files")
     )
     return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and which items it holds."""
+    found = decontamination.find_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return decontamination.contamination(found).select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

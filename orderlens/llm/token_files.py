@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm.tokens import ID_TYPE, TextEncoder
+from orderlens.llm.tokens import ID_TYPE, text_encoder
 
 BLOCK = 256
 #: The share of a block's differences that its width must fit.
@@ -133,7 +133,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, fo
         )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         doc_ids, ids, held, number = [], [], 0, 0
         for batch in batches:
             for i in range(0, len(batch), 256):

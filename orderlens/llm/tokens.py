@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
@@ -32,7 +33,8 @@ class TextEncoder:
     """Encodes texts to little-endian 32-bit token ids.
 
     Strings of special tokens that occur in a text are encoded as ordinary
-    text. The cache is emptied when it holds ``cache_pieces`` pieces.
+    text. When the cache holds ``cache_pieces`` pieces, the half that came
+    first stays: frequent words come early.
     """
 
     def __init__(self, tokenizer_path: str, cache_pieces: int = 700_000):
@@ -48,8 +50,14 @@ class TextEncoder:
         """The ids of each text; null counts as empty. Pass a few hundred texts at a time."""
         parts = [pieces(text or "") for text in texts]
         if len(self._ids) > self._limit:
-            self._ids.clear()
+            self._ids = dict(islice(self._ids.items(), self._limit // 2))
         new = list(set(chain.from_iterable(parts)).difference(self._ids))
         found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self._ids.update((p, np.array(e.ids, ID_TYPE).tobytes()) for p, e in zip(new, found))
         return [b"".join(map(self._ids.__getitem__, p)) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The Python worker's encoder, which keeps its cache from task to task."""
+    return TextEncoder(tokenizer_path)
