@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, packing, token_files
+from orderlens.llm import decontamination, packing, similar_documents, token_files
 from orderlens.llm.tables import stored
 from orderlens.session import new_work_dir
 
@@ -58,3 +58,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicate documents that each document belongs to."""
+    return similar_documents.similarity_groups(_table(spark, folder, "documents"))
