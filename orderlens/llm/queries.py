@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, packing, similar_documents, token_files
+from orderlens.llm import decontamination, language_id, packing, quality_rules, similar_documents, token_files
 from orderlens.llm.tables import stored
 from orderlens.session import new_work_dir
 
@@ -63,3 +63,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicate documents that each document belongs to."""
     return similar_documents.similarity_groups(_table(spark, folder, "documents"))
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    """A fixed part, from 0, of the documents."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    model = language_id.fit_languages(documents.where(~held_out).select("text", F.col("lang").alias("label")))
+    found = language_id.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("row.doc_id", "row.held_out", F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, perplexity and verdict of the quality rules for every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = quality_rules.judge(documents, quality_rules.fit_quality(documents))
+    return judged.select("row.doc_id", *quality_rules.COUNTS, "base_failed", "kept", "perplexity")
