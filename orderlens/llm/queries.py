@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, language_id, packing, quality_rules, similar_documents, token_files
+from orderlens.llm import (
+    chat,
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    page_text,
+    quality_rules,
+    similar_documents,
+    token_files,
+)
 from orderlens.llm.tables import stored
 from orderlens.session import new_work_dir
 
@@ -84,3 +94,32 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     judged = quality_rules.judge(documents, quality_rules.fit_quality(documents))
     return judged.select("row.doc_id", *quality_rules.COUNTS, "base_failed", "kept", "perplexity")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the corpus that repeats an earlier one, exactly or nearly."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every web page."""
+    return page_text.extract_text(_table(spark, folder, "pages")).select("row.page_id", "row.url", "text")
+
+
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """Digest of each conversation, read back from its training examples."""
+    examples = chat.format_examples(conversations)
+    reply = chat.trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
+    part = F.struct("example", reply.alias("reply"), "text")
+    whole = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
+    trained = F.array_join(F.transform("parts", lambda p: p["reply"]), "")
+    turns = chat.read_turns(F.element_at("parts", -1)["text"])
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return whole.select("conv_id", turns.alias("turns"), trained.alias("trained"), "formatted_chars").select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
