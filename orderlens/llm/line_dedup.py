@@ -29,13 +29,13 @@ def _tokens(line: Column) -> Column:
     """Distinct shingle hashes of a line; none if it has fewer than five words."""
 
     def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1))
-        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+        starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+        hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
         return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
 
     words = F.split(F.trim(F.regexp_replace(F.lower(line), _WHITE_SPACE, " ")), " ")
-    # Passed on as an element, the words are split once and not for each shingle.
-    return F.transform(F.array(words), shingles)[0]
+    # Passed on as an element, the words are hashed once and not for each shingle.
+    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), shingles)[0]
 
 
 def _cell(token: Column) -> Column:
@@ -77,11 +77,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     tokens = F.col("tokens")
     described = (
         lines.select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens"))
-        .where(F.size("tokens") > 0)
         .select("doc_id", "line_no", F.size("tokens").alias("n"), F.sort_array(F.transform(tokens, token_key)).alias("keys"))
         .select("doc_id", "line_no", "n", F.xxhash64("keys").alias("set_key"), F.slice("keys", 1, F.col("n") - _needed(F.col("n")) + 1).alias("prefix"))
     )
-    described = stored(described, "line-prefixes")
+    described = stored(described, "line-prefixes").where("n > 0")
 
     # Lines with equal sets: the first stands for all, the others go.
     at = F.struct("doc_id", "line_no")

@@ -54,12 +54,22 @@ def parse(html: str) -> Node:
     root = Node("html")
     open_ = [root]
 
-    def end(names: set[str] | frozenset[str], within: set[str]) -> None:
+    def end(names: set[str], within: set[str]) -> None:
+        """End the outermost open element of ``names`` that stands within none of ``within``."""
+        found = len(open_)
         for k in range(len(open_) - 1, 0, -1):
             if open_[k].name in names:
+                found = k
+            elif open_[k].name in within:
+                break
+        del open_[found:]
+
+    def close_tag(name: str) -> None:
+        for k in range(len(open_) - 1, 0, -1):
+            if open_[k].name == name:
                 del open_[k:]
                 return
-            if open_[k].name in within:
+            if open_[k].name == "table":
                 return
 
     at = 0
@@ -75,7 +85,7 @@ def parse(html: str) -> Node:
         if not name:
             continue
         if closing:
-            end({name}, {"table"} if name not in ("table", "body", "html") else set())
+            close_tag(name)
             continue
         if name in IMPLIED_END:
             end(*IMPLIED_END[name])

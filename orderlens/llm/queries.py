@@ -18,6 +18,7 @@ from orderlens.llm import (
     line_dedup,
     packing,
     page_text,
+    quality_classifier,
     quality_rules,
     similar_documents,
     token_files,
@@ -123,3 +124,12 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 4) != 2)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality_classifier.score_quality(documents, quality_classifier.fit_classifier(documents, labels))
+    held_out = F.coalesce(_fold("row.doc_id", 4) == 2, F.lit(False))
+    return scored.select("row.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
