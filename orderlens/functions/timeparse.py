@@ -48,5 +48,6 @@ def parse_creation_time(value: Column, data_type: T.DataType) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp instant, whatever the session time zone."""
     micros = F.unix_micros(ts)
-    day = F.floor(micros / F.lit(MICROS_PER_DAY)).cast(T.IntegerType())
-    return F.date_from_unix_date(day)
+    # Whole-number division: a double can't hold the last microseconds of far dates.
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast(T.IntegerType()))

@@ -1,9 +1,8 @@
 """Order figures by calendar attributes and customer cohorts.
 
 The calendar table (one row per day: weekday, weekend and holiday flags)
-is joined to orders by date. It grows with the calendar, not with the
-orders, so it is broadcast once its row count is checked; a calendar larger
-than the limit is joined with a shuffle instead.
+is joined to daily sums, not to single orders: orders are summed by date
+(and location) first, so the join is small on both sides.
 """
 
 from __future__ import annotations
@@ -15,15 +14,11 @@ from pyspark.sql import types as T
 from orderlens.functions.money import ratio, to_double
 from orderlens.operators.orders import DateLike, date_lit, orders_up_to
 
-BROADCAST_CALENDAR_ROWS = 200_000
-"""Largest calendar that is broadcast: about five centuries of days."""
 
-
-def _calendar_join(fact: DataFrame, calendar: DataFrame, columns: list[str]) -> DataFrame:
-    days = calendar.select(F.col("date_key").alias("order_date"), *columns)
-    if calendar.count() <= BROADCAST_CALENDAR_ROWS:
-        days = F.broadcast(days)
-    return fact.join(days, on="order_date", how="left")
+def _daily_with_calendar(fact: DataFrame, keys: list[str], calendar: DataFrame, columns: list) -> DataFrame:
+    """``orders`` and ``_revenue`` for each date and ``keys``, with the date's calendar ``columns``."""
+    daily = fact.groupBy("order_date", *keys).agg(F.count(F.lit(1)).alias("orders"), F.sum("net_order_revenue").alias("_revenue"))
+    return daily.join(calendar.select(F.col("date_key").alias("order_date"), *columns), on="order_date", how="left")
 
 
 def holiday_order_kpis(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLike) -> DataFrame:
@@ -34,7 +29,7 @@ def holiday_order_kpis(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLi
     date that had orders.
     """
     flags = ["is_holiday", "is_weekend", F.lit(True).alias("_known")]
-    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, flags)
+    joined = _daily_with_calendar(orders_up_to(fact_exact, as_of), [], calendar, flags)
     day_type = (
         F.when(F.col("_known").isNull(), F.lit("not_in_calendar"))
         .when(F.col("is_holiday"), F.lit("holiday"))
@@ -43,8 +38,8 @@ def holiday_order_kpis(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLi
     )
     agg = joined.groupBy(day_type.alias("day_type")).agg(
         F.count_distinct("order_date").alias("days"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("net_order_revenue").alias("_revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("_revenue").alias("_revenue"),
     )
     return agg.select(
         "day_type",
@@ -58,9 +53,9 @@ def holiday_order_kpis(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLi
 
 def weekday_location_revenue(fact_exact: DataFrame, calendar: DataFrame, as_of: DateLike) -> DataFrame:
     """Per location and day of the week (from the calendar): orders, revenue and AOV up to D."""
-    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, ["day_of_week", "day_name"])
+    joined = _daily_with_calendar(orders_up_to(fact_exact, as_of), ["restaurant_id"], calendar, ["day_of_week", "day_name"])
     agg = joined.groupBy("restaurant_id", "day_of_week", "day_name").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("net_order_revenue").alias("_revenue")
+        F.sum("orders").alias("orders"), F.sum("_revenue").alias("_revenue")
     )
     return agg.select(
         "restaurant_id",
@@ -115,12 +110,12 @@ def weekly_location_trend(fact_exact: DataFrame, calendar: DataFrame, as_of: Dat
     orders. Orders on dates missing from the calendar form a row with a NULL
     week. The window per location holds one row per week.
     """
-    joined = _calendar_join(orders_up_to(fact_exact, as_of), calendar, ["day_of_week", "week_of_year"])
+    joined = _daily_with_calendar(orders_up_to(fact_exact, as_of), ["restaurant_id"], calendar, ["day_of_week", "week_of_year"])
     week_start = F.date_sub(F.col("order_date"), (F.col("day_of_week") - F.lit(1)).cast(T.IntegerType()))
     weekly = joined.groupBy("restaurant_id", week_start.alias("week_start")).agg(
         F.max("week_of_year").alias("week_of_year"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("net_order_revenue").alias("_revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("_revenue").alias("_revenue"),
     )
     week_before = (
         Window.partitionBy("restaurant_id").orderBy(F.unix_date(F.col("week_start"))).rangeBetween(-7, -7)

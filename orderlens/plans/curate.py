@@ -11,8 +11,8 @@ partition:
 3. ``customer_rfm_daily`` (curated/snapshots) from the stored snapshot;
 4. ``location_daily_perf`` (curated/facts) from the stored fact.
 
-The run log, one row per dataset, is written last as the completion mark.
-A date without a run log is incomplete and is rebuilt whole by
+The run log, one row per dataset, is written last as the completion mark,
+and emptied before a rebuild writes anything. A date without a filled run log is incomplete and is rebuilt whole by
 :func:`resume_curated_build`. A backfill builds a range of as-of dates from
 one extract in the same four steps, each step covering all dates at once.
 """
@@ -29,18 +29,20 @@ from orderlens.operators.dates import date_range
 from orderlens.operators.locations import location_daily_perf, location_perf_backfill
 from orderlens.operators.orders import MONEY_COLUMNS, as_date, fact_from_published, order_fact_exact, publish_fact
 from orderlens.operators.rfm import rfm_from_snapshot
-from orderlens.plans.extract import _path_exists, read_raw
+from orderlens.plans.extract import read_raw
 from orderlens.schemas import CURATED, RUN_LOG
 from orderlens.sources.layout import (
     CURATE_JOB,
     CURATED_FOLDERS,
     join,
     log_folder,
+    log_is_complete,
     overwrite_folder,
     overwrite_partition,
     overwrite_partitions,
     read_dataset,
     read_partition,
+    reopen_log,
     today_utc,
 )
 
@@ -52,17 +54,21 @@ def read_raw_orders(spark: SparkSession, root: str, extract_date: str) -> tuple[
     return read_raw(spark, root, "order_items", extract_date), read_raw(spark, root, "order_item_options", extract_date)
 
 
+def _log_path(root: str, as_of: dt.date) -> str:
+    return join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat()))
+
+
 def write_run_log(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Write the run log of D (the completion mark of its build) and return it read back."""
     rows = [(name, CURATED_FOLDERS[name], as_of.isoformat()) for name in DATASETS]
-    path = join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat()))
+    path = _log_path(root, as_of)
     overwrite_folder(spark.createDataFrame(rows, RUN_LOG).coalesce(1), path)
     return spark.read.schema(RUN_LOG).parquet(path)
 
 
 def run_log_exists(spark: SparkSession, root: str, as_of: dt.date) -> bool:
     """Whether the build of D finished (its run log was written completely)."""
-    return _path_exists(spark, join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat())) + "_SUCCESS")
+    return log_is_complete(spark, _log_path(root, as_of), RUN_LOG)
 
 
 def build_curated(
@@ -72,6 +78,7 @@ def build_curated(
     extract_date = extract_date or today_utc()
     as_of = as_date(extract_date)
     items, options = read_raw_orders(spark, root, extract_date)
+    reopen_log(spark, _log_path(root, as_of), RUN_LOG)
 
     overwrite_partition(publish_fact(order_fact_exact(items, options), as_of), root, "fact_order_revenue", as_of)
     fact = fact_from_published(read_partition(spark, root, "fact_order_revenue", as_of, CURATED["fact_order_revenue"]))
@@ -92,7 +99,7 @@ def resume_curated_build(spark: SparkSession, root: str, extract_date: str, *, e
     """Rebuild D whole if its run log is missing; returns the run log of D."""
     as_of = as_date(extract_date)
     if run_log_exists(spark, root, as_of):
-        return spark.read.schema(RUN_LOG).parquet(join(root, log_folder(CURATE_JOB, "as_of_date", as_of.isoformat())))
+        return spark.read.schema(RUN_LOG).parquet(_log_path(root, as_of))
     return build_curated(spark, root, as_of.isoformat(), exact=exact)
 
 
@@ -106,6 +113,8 @@ def backfill_curated_range(
     dates = date_range(first, last)
     items, options = read_raw_orders(spark, root, extract_date)
     fact_exact = order_fact_exact(items, options)
+    for day in dates:
+        reopen_log(spark, _log_path(root, day), RUN_LOG)
 
     # The fact does not depend on D except for its stamp: write it once per date from one computation.
     stored = join(root, f"work/fact-{extract_date}")

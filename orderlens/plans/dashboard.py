@@ -6,7 +6,7 @@ that one partition folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import reports
@@ -34,10 +34,15 @@ def dashboard_reports(spark: SparkSession, database: str, as_of: DateLike) -> di
 
 
 def reports_as_rows(results: dict[str, DataFrame]) -> DataFrame:
-    """All reports as one table: report name, row position and the row as JSON."""
+    """All reports as one table: report name, row position from 1 and the row as JSON, NULL fields included.
+
+    A report has few rows, so numbering them in one task is fine.
+    """
     out = None
+    in_order = Window.orderBy("_order")
     for name, df in results.items():
-        rows = df.select(F.to_json(F.struct(*df.columns)).alias("row_json"))
-        rows = rows.select(F.lit(name).alias("report"), F.monotonically_increasing_id().alias("position"), "row_json")
+        rows = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
+        rows = rows.withColumn("_order", F.monotonically_increasing_id())
+        rows = rows.select(F.lit(name).alias("report"), F.row_number().over(in_order).alias("position"), "row_json")
         out = rows if out is None else out.unionByName(rows)
     return out

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import CURATED
-from orderlens.sources.layout import CURATED_FOLDERS, join
+from orderlens.sources.layout import CURATED_FOLDERS, join, qualified
 
 
 def _quote(name: str) -> str:
@@ -34,13 +34,20 @@ def table_ddl(database: str, dataset: str, location: str) -> str:
 
 
 def register_curated_tables(spark: SparkSession, database: str, root: str) -> list[str]:
-    """Create the database and the four tables if absent, then recover their partitions."""
+    """Create the database and the four tables if absent, then recover their partitions.
+
+    A table that already stands for another root is an error.
+    """
     db_location = join(root, f"catalog/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(db_location)}")
     names = []
     for dataset, folder in CURATED_FOLDERS.items():
         spark.sql(table_ddl(database, dataset, join(root, folder)))
         name = f"{database}.{dataset}"
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(dataset)}")
+        location = described.where("col_name = 'Location'").first()["data_type"]
+        if qualified(spark, location) != qualified(spark, join(root, folder)):
+            raise ValueError(f"{name} is registered at {location}; use another database for {root}")
         spark.catalog.recoverPartitions(name)
         names.append(name)
     return names
@@ -65,7 +72,11 @@ def curated_sql(spark: SparkSession, database: str, sql: str, args: dict | None
     """Run caller-written SQL with bound parameters (``:name``) against the curated tables.
 
     Table names in the text resolve in ``database``; the result is a typed,
-    lazy DataFrame.
+    lazy DataFrame. The session's current database stays as it was.
     """
+    before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql, args=args or {})
+    try:
+        return spark.sql(sql, args=args or {})
+    finally:
+        spark.catalog.setCurrentDatabase(before)

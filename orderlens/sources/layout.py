@@ -68,6 +68,23 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that two spellings of one folder compare equal."""
+    hpath, fs = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def reopen_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Empty the log that an earlier run left, before this run replaces what it vouches for."""
+    if path_exists(spark, path):
+        overwrite_folder(spark.createDataFrame([], schema), path)
+
+
+def log_is_complete(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a run finished: its log was written whole and has rows."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS") and not spark.read.schema(schema).parquet(path).isEmpty()
+
+
 def today_utc() -> str:
     """Today's date in UTC as YYYY-MM-DD, the default extract date."""
     return dt.datetime.now(dt.timezone.utc).date().isoformat()

@@ -69,7 +69,11 @@ class ParquetFolderSource:
 
 @dataclass
 class JdbcSource:
-    """Tables of a database reached over JDBC, read with the schema the database declares."""
+    """Tables of a database reached over JDBC, read with the schema the database declares.
+
+    Timestamps without a zone are read as wall-clock times, not in the JVM's
+    time zone; the order operators take them as UTC.
+    """
 
     spark: SparkSession
     url: str
@@ -85,9 +89,10 @@ class JdbcSource:
 
     def read(self, table: str, split: RangeSplit | None = None) -> DataFrame:
         name = f"{self.table_prefix}{table}"
+        properties = {"preferTimestampNTZ": "true"} | self.properties
         if split is None:
-            return self.spark.read.jdbc(self.url, name, properties=dict(self.properties))
-        return self.spark.read.jdbc(self.url, name, predicates=split.predicates(), properties=dict(self.properties))
+            return self.spark.read.jdbc(self.url, name, properties=properties)
+        return self.spark.read.jdbc(self.url, name, predicates=split.predicates(), properties=properties)
 
 
 def split_for(source, table: str, column: str, parts: int) -> RangeSplit | None:
@@ -96,8 +101,3 @@ def split_for(source, table: str, column: str, parts: int) -> RangeSplit | None:
     if lo is None or hi is None:
         return None
     return RangeSplit(column, int(lo), int(hi) + 1, parts)
-
-
-def read_tables(source, names=("order_items", "order_item_options", "date_dim")) -> dict[str, DataFrame]:
-    """Each named table of a source, whole."""
-    return {name: source.read(name) for name in names}
