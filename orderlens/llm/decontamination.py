@@ -182,9 +182,9 @@ def contamination(found: DataFrame) -> DataFrame:
 
     A document is contaminated if one in twenty of its words or more are hit.
     """
-    ends = F.transform(F.array_sort(F.transform("matches", lambda m: F.struct(m["word"].alias("a"), (m["word"] + m["n_words"]).alias("b")))), lambda m: m)
+    spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["word"].alias("a"), (m["word"] + m["n_words"]).alias("b"))))
     covered = F.aggregate(
-        ends,
+        spans,
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("to")),
         lambda s, m: F.struct(
             (s["n"] + F.greatest(F.lit(0), m["b"] - F.greatest(s["to"], m["a"]))).alias("n"), F.greatest(s["to"], m["b"]).alias("to")
