@@ -18,14 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import WHITE_SPACE, Texts, alphabet, find_words, text_groups
 
 ORDER = 4
-#: A label keeps at most 2 ** CELL_BITS n-grams: the most frequent of each cell, with the counts of all.
-CELL_BITS = 21
 
 _MARK = 10  # a line feed never occurs in a word
 _WORDS = alphabet(WHITE_SPACE, fold_case=False)
@@ -127,17 +126,18 @@ def fit(counts: DataFrame, modified: bool) -> CharModels | None:
     """Models from ``counts``; none if there are no counts.
 
     ``modified`` takes the discounts by count (one, two, more), else there is
-    one discount for each order.
+    one discount for each order. Every n-gram of the corpus is in the models,
+    so they grow with it: by the number of different n-grams, which about
+    doubles when the corpus grows fivefold.
     """
-    cell = F.pmod(F.xxhash64("gram"), F.lit(1 << CELL_BITS))
-    kept = counts.where("label is not null").groupBy("label", cell.alias("cell")).agg(F.max_by("gram", F.struct("count", "gram")).alias("gram"), F.sum("count").alias("count"))
-    table = kept.drop("cell").toPandas()
+    table = counts.where("label is not null").toArrow()
     if not len(table):
         return None
-    labels, column = np.unique(table["label"].to_numpy(str), return_inverse=True)
-    grams, row = np.unique(table["gram"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+    labels = sorted(table["label"].unique().to_pylist())
+    column = pa.compute.index_in(table["label"], pa.array(labels)).to_numpy()
+    grams, row = np.unique(table["gram"].to_numpy().view(np.uint64), return_inverse=True)
     count = np.zeros((len(grams), len(labels)))
-    count[row, column] = table["count"]
+    count[row, column] = table["count"].to_numpy()
 
     levels = [(grams, count)]
     for n in range(ORDER - 1, 0, -1):
@@ -162,7 +162,7 @@ def fit(counts: DataFrame, modified: bool) -> CharModels | None:
         log_p.append(np.log(below).astype(np.float32))
         contexts.append(context)
         back_off.append(np.log(weight).astype(np.float32))
-    return CharModels(labels.tolist(), [g for g, _ in levels], log_p, contexts, back_off, unknown.astype(np.float32))
+    return CharModels(labels, [g for g, _ in levels], log_p, contexts, back_off, unknown.astype(np.float32))
 
 
 def _discounts(count: np.ndarray, modified: bool) -> np.ndarray:
