@@ -1,95 +1,127 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join in DataFrame operations. A line's tokens are
-its five-word shingles. Tokens are ordered from rare to frequent; two lines
-that are similar enough share a token among the first few of each (prefix
-filter), have similar sizes (length filter), and share it at places that
-leave room for enough common tokens (positional filter). What is left is
-verified by the Jaccard similarity of the token sets. Lines stand in the
-order of doc_id and line number, and the later of two similar lines goes.
+An exact set-similarity join. A line's tokens are its five-word shingles.
+Tokens are ordered from rare to frequent; two lines that are similar enough
+share a token among the first few of each (prefix filter), have similar sizes
+(length filter), and share it at places that leave room for enough common
+tokens (positional filter). What is left is verified by the Jaccard
+similarity of the token sets. Lines stand in the order of doc_id and line
+number, and the later of two similar lines goes.
+
+Tasks turn texts into tokens in arrays; all joins and groups are Spark's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import stored
+from orderlens.llm.words import WHITE_SPACE, Texts, alphabet, find_words, mix, text_groups, word_runs
 
 SHINGLE_WORDS = 5
 #: Two lines are similar if they share at least this many in a hundred of all their shingles.
 PERCENT = 80
-#: Shingles are counted in so many cells.
-CELLS = 1 << 16
-
-_WHITE_SPACE = r"[ \t\r\x0B\f]+"
+#: Shingles are counted in 2 ** CELL_BITS cells.
+CELL_BITS = 16
 
+_WORDS = alphabet(WHITE_SPACE, fold_case=True)
+_LINE_SCHEMA = "doc_id long, line_no long, n long, set_key long, prefix array<long>"
 
-def _tokens(line: Column) -> Column:
-    """Distinct shingle hashes of a line; none if it has fewer than five words."""
 
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-        hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
-        return F.when(F.size(words) >= SHINGLE_WORDS, F.array_distinct(hashes)).otherwise(F.array().cast("array<bigint>"))
+def _line_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles within lines of ``texts``, with the text and the line number of each."""
+    words = find_words(texts, _WORDS)
+    text = words.text_of_word()
+    breaks = np.r_[0, np.cumsum(texts.data == 10)]
+    line = breaks[words.start] - breaks[texts.bounds[text]]
+    tokens = word_runs(words.hash, SHINGLE_WORDS)
+    n, last = len(tokens), slice(SHINGLE_WORDS - 1, None)
+    whole = (text[:n] == text[last]) & (line[:n] == line[last])
+    return tokens[whole], text[:n][whole], line[:n][whole]
 
-    words = F.split(F.trim(F.regexp_replace(F.lower(line), _WHITE_SPACE, " ")), " ")
-    # Passed on as an element, the words are hashed once and not for each shingle.
-    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), shingles)[0]
 
+def _cell(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
-def _cell(token: Column) -> Column:
-    return F.pmod(token, F.lit(CELLS)).cast("int")
 
+def _frequency(documents: DataFrame) -> np.ndarray:
+    """How frequent the tokens of each cell are over all lines, on a logarithmic scale."""
 
-def _needed(size: Column) -> Column:
-    """The fewest tokens that a similar set shares with one of ``size`` tokens."""
-    return F.ceil(size * PERCENT / 100).cast("int")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for group in text_groups(batch.column("text")):
+                counts += np.bincount(_cell(_line_tokens(group)[0]), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
+    # One row for each of 2 ** CELL_BITS cells at most.
+    cells = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << CELL_BITS)
+    counts[cells["cell"]] = cells["n"]
+    return (np.log2(counts + 1) * 512).astype(np.uint64)
 
-def numbered_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) of every line of ``documents`` (doc_id, text), numbered from 0."""
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
-
-def _frequency(lines: DataFrame) -> Column:
-    """How frequent the tokens of each cell are, on a logarithmic scale, as a constant array of ``CELLS`` numbers."""
-    counted = lines.select(F.explode(_tokens(F.col("line"))).alias("token")).groupBy(_cell(F.col("token")).alias("cell")).count()
-    levels = ["0"] * CELLS
-    for row in counted.select("cell", F.floor(F.log2(F.col("count") + 1) * 512).alias("level")).collect():  # at most CELLS rows
-        levels[row.cell] = str(row.level)
-    return F.split(F.lit(" ".join(levels)), " ").cast("array<bigint>")
+def _needed(size: np.ndarray) -> np.ndarray:
+    """The fewest tokens that a similar set shares with one of ``size`` tokens."""
+    return -(-PERCENT * size // 100)
+
+
+def _describe(frequency: np.ndarray):
+    """Each line's number of tokens, a key of its whole set, and its rarest tokens."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in text_groups(batch.column("text")):
+                tokens, text, line = _line_tokens(group)
+                keys = frequency[_cell(tokens)] << np.uint64(48) | tokens & np.uint64((1 << 48) - 1)
+                order = np.lexsort((keys, line, text))
+                keys, text, line = keys[order], text[order], line[order]
+                new_line = np.r_[True, (text[1:] != text[:-1]) | (line[1:] != line[:-1])][: len(keys)]
+                distinct = new_line | np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+                keys, text, line, new_line = keys[distinct], text[distinct], line[distinct], new_line[distinct]
+                start = np.flatnonzero(new_line)
+                n = np.diff(np.r_[start, len(keys)])
+                sets = np.add.reduceat(mix(keys), start) if len(start) else keys
+                kept = n - _needed(n) + 1
+                prefix = keys[np.arange(len(keys)) - np.repeat(start, n) < np.repeat(kept, n)]
+                ends = pa.array(np.r_[0, np.cumsum(kept)].astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(group.first + text[start])),
+                        pa.array(line[start]),
+                        pa.array(n),
+                        pa.array(sets.view(np.int64)),
+                        pa.ListArray.from_arrays(ends, pa.array(prefix.view(np.int64))),
+                    ],
+                    ["doc_id", "line_no", "n", "set_key", "prefix"],
+                )
+
+    return describe
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no) of every line that is similar to an earlier one.
+    """(doc_id, line_no) of every line that is similar to an earlier one; lines are numbered from 0.
 
-    Lines of fewer than five words are left alone: short lines repeat by
-    chance. Null texts have no lines, rows without doc_id are passed over,
-    and rows with the same doc_id lose the same lines.
+    Letters A-Z count as a-z. Lines of fewer than five words are left alone:
+    short lines repeat by chance. Null texts have no lines, rows without
+    doc_id are passed over, and rows with the same doc_id lose the same lines.
     """
-    lines = numbered_lines(documents.where("doc_id is not null"))
-    frequency = _frequency(lines)
-
-    def token_key(token: Column) -> Column:
-        return F.shiftleft(F.get(frequency, _cell(token)), 48).bitwiseOR(token.bitwiseAND(F.lit((1 << 48) - 1)))
-
-    tokens = F.col("tokens")
-    described = (
-        lines.select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens"))
-        .select("doc_id", "line_no", F.size("tokens").alias("n"), F.sort_array(F.transform(tokens, token_key)).alias("keys"))
-        .select("doc_id", "line_no", "n", F.xxhash64("keys").alias("set_key"), F.slice("keys", 1, F.col("n") - _needed(F.col("n")) + 1).alias("prefix"))
-    )
-    described = stored(described, "line-prefixes").where("n > 0")
+    documents = documents.where("doc_id is not null").select("doc_id", "text")
+    lines = stored(documents.mapInArrow(_describe(_frequency(documents)), _LINE_SCHEMA), "line-prefixes")
 
     # Lines with equal sets: the first stands for all, the others go.
-    at = F.struct("doc_id", "line_no")
-    first = described.groupBy("n", "set_key").agg(F.min(F.struct("doc_id", "line_no", "prefix")).alias("first"))
+    first = lines.groupBy("n", "set_key").agg(F.min(F.struct("doc_id", "line_no", "prefix")).alias("first"))
     first = stored(first.select("first.doc_id", "first.line_no", "n", "set_key", "first.prefix"), "first-lines")
-    copies = described.select("doc_id", "line_no", "n", "set_key").join(
-        first.select("n", "set_key", at.alias("first")), ["n", "set_key"]
-    ).where(at != F.col("first")).select("doc_id", "line_no")
+    line = ["doc_id", "line_no", "n", "set_key"]
+    copies = lines.select(*line).join(first.select(*line), line, "left_anti").select("doc_id", "line_no")
 
+    at = F.struct("doc_id", "line_no")
     shared = Window.partitionBy("token")
     entries = first.select("doc_id", "line_no", "n", F.posexplode("prefix").alias("place", "token"))
     entries = entries.withColumn("head", F.min(F.struct("doc_id", "line_no", "n", "place")).over(shared)).withColumn("many", F.count("*").over(shared))
@@ -98,7 +130,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # Most near copies are similar to the first line that has one of their rare tokens.
     pair = (F.struct("head.doc_id", "head.line_no").alias("a"), at.alias("b"))
     heads = entries.where((at != F.struct("head.doc_id", "head.line_no")) & _may_match("n", "place", "head.n", "head.place"))
-    found = stored(_similar(heads.select(*pair).distinct(), lines), "near-copies")
+    found = stored(_similar(heads.select(*pair).distinct(), documents), "near-copies")
 
     # The others are compared with every earlier line that they may be similar to.
     open_ = entries.where(at != F.struct("head.doc_id", "head.line_no")).join(found, ["doc_id", "line_no"], "left_anti").alias("y")
@@ -106,7 +138,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     earlier = F.struct("x.doc_id", "x.line_no") < F.struct("y.doc_id", "y.line_no")
     fits = (F.col("x.token") == F.col("y.token")) & earlier & _may_match("x.n", "x.place", "y.n", "y.place")
     rest = x.join(open_, fits).select(F.struct("x.doc_id", "x.line_no").alias("a"), F.struct("y.doc_id", "y.line_no").alias("b")).distinct()
-    return copies.union(found).union(_similar(stored(rest, "line-pairs"), lines)).distinct()
+    return copies.union(found).union(_similar(rest, documents)).distinct()
 
 
 def _may_match(n: str, place: str, m: str, other_place: str) -> Column:
@@ -119,14 +151,40 @@ def _may_match(n: str, place: str, m: str, other_place: str) -> Column:
     )
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each of ``lines``."""
+    for group in text_groups(lines):
+        tokens, text, _ = _line_tokens(group)
+        at = np.searchsorted(text, np.arange(len(group) + 1)).tolist()
+        for a, b in zip(at[:-1], at[1:]):
+            yield np.unique(tokens[a:b])
+
+
+def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """(doc_id, line_no) of the later line of each of ``pairs`` (a, b) that is similar."""
-    text = lines.select("doc_id", "line_no", "line")
-    a = pairs.select(F.col("a.doc_id").alias("doc_id"), F.col("a.line_no").alias("line_no"), "b").join(text, ["doc_id", "line_no"])
-    a = a.select(F.col("b.doc_id").alias("doc_id"), F.col("b.line_no").alias("line_no"), F.col("line").alias("earlier"))
-    both = a.join(text, ["doc_id", "line_no"]).select("doc_id", "line_no", _tokens(F.col("earlier")).alias("s"), _tokens(F.col("line")).alias("t"))
-    common = F.size(F.array_intersect("s", "t"))
-    return both.where(100 * common >= PERCENT * (F.size("s") + F.size("t") - common)).select("doc_id", "line_no").distinct()
+
+    def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = []
+            for x, y in zip(_line_sets(batch.column("earlier")), _line_sets(batch.column("line"))):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(common > 0 and 100 * common >= PERCENT * (len(x) + len(y) - common))
+            yield batch.select(["doc_id", "line_no"]).filter(pa.array(similar, pa.bool_()))
+
+    pairs = stored(pairs, "line-pairs")
+    # Only the lines of the pairs are taken out of their documents.
+    wanted = pairs.select("a.*").union(pairs.select("b.*")).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+
+    def numbered(lines: Column) -> Column:
+        return F.transform("wanted", lambda k: F.struct(k.alias("line_no"), F.get(lines, k.cast("int")).alias("line")))
+
+    # Passed on as an element, the text is split once and not for each line.
+    taken = F.explode(F.transform(F.array(F.split("text", "\n")), numbered)[0]).alias("taken")
+    text = stored(documents.join(wanted, "doc_id").select("doc_id", taken).select("doc_id", "taken.*"), "line-texts")
+
+    a = pairs.select("a.*", "b").join(text, ["doc_id", "line_no"]).select("b.*", F.col("line").alias("earlier"))
+    both = a.join(text, ["doc_id", "line_no"]).select("doc_id", "line_no", "earlier", "line")
+    return both.mapInArrow(same, "doc_id long, line_no long").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
