@@ -6,8 +6,10 @@
     python -m orderlens backfill --root ROOT --date E --first D1 --last D2
     python -m orderlens register --root ROOT [--database NAME]
     python -m orderlens refresh  --root ROOT (--tables FOLDER | --jdbc-url URL) [--date E]
+    python -m orderlens report   --root ROOT [--date D] [--database NAME]
 
-Dates default to today in UTC. JDBC credentials come from the environment
+``report`` prints the dashboard reports of a date that is already built, and
+``refresh`` those of the date it built. Dates default to today in UTC. JDBC credentials come from the environment
 variables named by --user-env and --password-env.
 """
 
@@ -17,12 +19,17 @@ import argparse
 import os
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.plans import curate, extract, refresh
+from orderlens.operators.orders import as_date
+from orderlens.plans import curate, dashboard, extract, refresh
 from orderlens.sources import catalog
 from orderlens.sources.layout import today_utc
 from orderlens.sources.tables import JdbcSource, ParquetFolderSource
 
+REPORT_ROWS = 100
+"""More rows than the longest report has."""
+
 
 def _source(spark: SparkSession, args):
     if args.tables:
@@ -36,7 +43,7 @@ def _source(spark: SparkSession, args):
 def main(argv=None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="orderlens")
-    parser.add_argument("command", choices=["extract", "build", "resume", "backfill", "register", "refresh"])
+    parser.add_argument("command", choices=["extract", "build", "resume", "backfill", "register", "refresh", "report"])
     parser.add_argument("--root", required=True, help="folder of the raw and curated layers")
     parser.add_argument("--date", default=None, help="extract date YYYY-MM-DD (default: today in UTC)")
     parser.add_argument("--first")
@@ -52,7 +59,10 @@ def main(argv=None) -> None:
     parser.add_argument("--approx", action="store_true", help="publish approximate RFM cutoffs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"orderlens-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"orderlens-{args.command}")
+    # Spark deletes a checkpoint once nothing refers to it.
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    reports = {}
     day = args.date or today_utc()
     splits = {"order_items": "order_id", "order_item_options": "order_id"}
     if args.command == "extract":
@@ -68,8 +78,12 @@ def main(argv=None) -> None:
     elif args.command == "register":
         catalog.register_curated_tables(spark, args.database, args.root)
         out = catalog.visible_partition_counts(spark, args.database)
+    elif args.command == "report":
+        catalog.register_curated_tables(spark, args.database, args.root)
+        out = catalog.visible_partition_counts(spark, args.database).where(F.col("as_of_date") == as_date(day))
+        reports = dashboard.dashboard_reports(spark, args.database, day)
     else:
-        out, _ = refresh.daily_refresh(
+        out, reports = refresh.daily_refresh(
             spark,
             _source(spark, args),
             args.root,
@@ -80,6 +94,9 @@ def main(argv=None) -> None:
             parallel_reads=args.parallel_reads,
         )
     out.show(truncate=False)
+    for name, report in reports.items():
+        print(name)
+        report.show(REPORT_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

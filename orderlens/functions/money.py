@@ -19,11 +19,6 @@ def line_amount(price: Column, quantity: Column) -> Column:
     return (price.cast(MONEY) * quantity.cast(T.DecimalType(18, 0))).cast(SUM_MONEY)
 
 
-def exact(amount: Column) -> Column:
-    """A published (double) amount back as an exact two-decimal value for summing."""
-    return amount.cast(SUM_MONEY)
-
-
 def to_double(amount: Column) -> Column:
     """Publish an exact amount as a double."""
     return amount.cast(T.DoubleType())

@@ -20,8 +20,6 @@ SEGMENT_VIP = "VIP"
 SEGMENT_CHURN_RISK = "Churn_Risk"
 SEGMENT_NEW_OR_RETURNING = "New_or_Returning"
 SEGMENT_REGULAR = "Regular"
-SEGMENTS = (SEGMENT_VIP, SEGMENT_CHURN_RISK, SEGMENT_NEW_OR_RETURNING, SEGMENT_REGULAR)
-"""The four customer segments, in the order their rules are tried."""
 
 
 def _as_column(value: CutoffLike) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,20 +42,40 @@ def customer_snapshot_exact(
 ) -> DataFrame:
     """Snapshot at one date with exact money columns (see module notes)."""
     d = date_lit(as_of)
-    member = F.col("user_id").isNotNull()
-    aggs = [
-        F.sum("net_order_revenue").alias("ltv_to_date"),
-        F.count(F.lit(1)).alias("orders_to_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count_if(F.col("order_loyalty_flag") == 1).alias("loyal_orders_to_date"),
+    snap = orders_up_to(fact_exact, as_of).groupBy("user_id").agg(*_snapshot_sums(d, windows))
+    return _finish_snapshot(snap, windows, d)
+
+
+def _snapshot_sums(d: Column, windows: Sequence[int]) -> list[Column]:
+    """What a snapshot at date ``d`` sums up of a customer's orders, later orders left out."""
+    dated = F.col("order_date") <= d
+    sums = [
+        F.sum(F.when(dated, F.col("net_order_revenue"))).alias("ltv_to_date"),
+        F.count_if(dated).alias("orders_to_date"),
+        F.max(F.when(dated, F.col("order_date"))).alias("last_order_date"),
+        F.count_if(dated & (F.col("order_loyalty_flag") == 1)).alias("loyal_orders_to_date"),
     ]
     for n in windows:
         spend, orders = _window_names(n)
-        inside = member & (F.col("order_date") >= F.date_sub(d, n))
-        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("net_order_revenue"))), _zero_money()).alias(spend))
-        aggs.append(F.count_if(inside).alias(orders))
-    snap = orders_up_to(fact_exact, as_of).groupBy("user_id").agg(*aggs)
-    return _finish_snapshot(snap, windows, d)
+        inside = F.col("user_id").isNotNull() & dated & (F.col("order_date") >= F.date_sub(d, n))
+        sums.append(F.coalesce(F.sum(F.when(inside, F.col("net_order_revenue"))), _zero_money()).alias(spend))
+        sums.append(F.count_if(inside).alias(orders))
+    return sums
+
+
+def customer_snapshots_side_by_side(
+    fact_exact: DataFrame, dates: Iterable[DateLike], windows: Sequence[int] = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Exact customer snapshots at two or three as-of dates, from one aggregation per customer.
+
+    Every date adds its own sums to that aggregation. For long ranges of
+    dates use :func:`customer_snapshots_exact`, whose width stays the same.
+    """
+    days = normalize_dates(dates)
+    at_dates = [F.struct(*_snapshot_sums(date_lit(d), windows), date_lit(d).alias("as_of_date")) for d in days]
+    customers = orders_up_to(fact_exact, days[-1]).groupBy("user_id").agg(F.array(*at_dates).alias("at_dates"))
+    snaps = customers.select("user_id", F.inline("at_dates")).where(F.col("orders_to_date") > 0)
+    return _finish_snapshot(snaps, windows, F.col("as_of_date"))
 
 
 def _finish_snapshot(snap: DataFrame, windows: Sequence[int], as_of_col) -> DataFrame:

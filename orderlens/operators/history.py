@@ -1,9 +1,9 @@
 """Comparisons between as-of dates and between extracts.
 
 Customers are matched on ``user_id`` with NULL matching NULL, so the guest
-pseudo-customer is compared with itself. Both dates are computed in one
-pass over the fact (see ``customers.customer_snapshots_exact``) and set side
-by side by one aggregation per customer, not by a self-join.
+pseudo-customer is compared with itself. Both dates are computed by one
+aggregation over the fact (see ``customers.customer_snapshots_side_by_side``),
+not by a self-join.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from orderlens.functions.money import to_double
 from orderlens.functions.timeparse import parse_creation_time, utc_date
-from orderlens.operators.customers import customer_snapshots_exact
+from orderlens.operators.customers import customer_snapshots_side_by_side
 from orderlens.operators import orders as orders_mod
 from orderlens.operators.orders import DateLike, as_date, drop_missing_keys
-from orderlens.operators.rfm import rfm_for_dates
+from orderlens.operators.rfm import rfm_from_snapshot
 from orderlens.schemas import SUM_MONEY
+from orderlens.session import materialize
 
 
 def _check_order(first: DateLike, second: DateLike):
@@ -49,7 +50,8 @@ def segment_migration(fact_exact: DataFrame, first: DateLike, second: DateLike)
     A customer without a row at the first date comes from segment ``'none'``.
     """
     d1, d2 = _check_order(first, second)
-    rfm = rfm_for_dates(fact_exact, [d1, d2]).select("user_id", "segment", "as_of_date")
+    snaps = materialize(customer_snapshots_side_by_side(fact_exact, [d1, d2], windows=[90]))
+    rfm = rfm_from_snapshot(snaps).select("user_id", "segment", "as_of_date")
     pairs = _pivot_dates(rfm, d1, d2, ["segment"])
     from_segment = F.when(F.col("_rows_first") > 0, F.col("segment_first")).otherwise(F.lit("none"))
     return pairs.groupBy(from_segment.alias("from_segment"), F.col("segment_second").alias("to_segment")).agg(
@@ -60,7 +62,7 @@ def segment_migration(fact_exact: DataFrame, first: DateLike, second: DateLike)
 def customer_value_change(fact_exact: DataFrame, first: DateLike, second: DateLike) -> DataFrame:
     """Per customer present at the second date: change in lifetime spend, orders and 90-day spend."""
     d1, d2 = _check_order(first, second)
-    snaps = customer_snapshots_exact(fact_exact, [d1, d2])
+    snaps = customer_snapshots_side_by_side(fact_exact, [d1, d2], windows=[90])
     both = _pivot_dates(snaps, d1, d2, ["ltv_to_date", "orders_to_date", "spend_last_90d"])
     zero = F.lit(0).cast(SUM_MONEY)
     return both.select(
@@ -89,16 +91,6 @@ COMPARED = (
 )
 
 
-def earlier_extract(items: DataFrame, options: DataFrame, first_extract: DateLike) -> tuple[DataFrame, DataFrame]:
-    """Stand-in for an earlier extract: item rows timed before the day after it, and their orders' options."""
-    # A time before the start of the next UTC day is a time whose UTC date is on or before it.
-    ts = parse_creation_time(F.col("creation_time_utc"), items.schema["creation_time_utc"].dataType)
-    early_items = items.where(utc_date(ts) <= F.lit(as_date(first_extract)))
-    early_orders = early_items.where(F.col("order_id").isNotNull()).select("order_id")
-    early_options = options.join(early_orders, on="order_id", how="left_semi")
-    return early_items, early_options
-
-
 def late_line_restatement(
     items: DataFrame, options: DataFrame, first_extract: DateLike, second_extract: DateLike
 ) -> DataFrame:

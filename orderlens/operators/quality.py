@@ -114,27 +114,16 @@ def unmatched_option_lines(items: DataFrame, options: DataFrame) -> DataFrame:
 
 def conflicting_order_attributes(items: DataFrame) -> DataFrame:
     """Orders whose lines name more than one customer or location, with the kept values."""
-    lines = drop_missing_keys(items)
-    spans = lines.groupBy("order_id").agg(
-        F.min("user_id").alias("kept_user_id"),
-        F.max("user_id").alias("_max_user"),
-        F.min("restaurant_id").alias("kept_restaurant_id"),
-        F.max("restaurant_id").alias("_max_restaurant"),
-    )
-    conflicted = spans.where(
-        (F.col("kept_user_id") != F.col("_max_user")) | (F.col("kept_restaurant_id") != F.col("_max_restaurant"))
-    ).select("order_id", "kept_user_id", "kept_restaurant_id")
-    # Distinct values are counted only for the conflicting orders.
-    counts = (
-        lines.join(conflicted.select("order_id"), on="order_id", how="left_semi")
+    return (
+        drop_missing_keys(items)
         .groupBy("order_id")
         .agg(
             F.count_distinct("user_id").alias("user_ids"),
             F.count_distinct("restaurant_id").alias("restaurant_ids"),
+            F.min("user_id").alias("kept_user_id"),
+            F.min("restaurant_id").alias("kept_restaurant_id"),
         )
-    )
-    return conflicted.join(counts, on="order_id", how="inner").select(
-        "order_id", "user_ids", "restaurant_ids", "kept_user_id", "kept_restaurant_id"
+        .where((F.col("user_ids") > 1) | (F.col("restaurant_ids") > 1))
     )
 
 

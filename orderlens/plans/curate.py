@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.customers import customer_snapshot_backfill, customer_daily_snapshot
 from orderlens.operators.dates import date_range
 from orderlens.operators.locations import location_daily_perf, location_perf_backfill
-from orderlens.operators.orders import MONEY_COLUMNS, as_date, fact_from_published, order_fact_exact, publish_fact
+from orderlens.operators.orders import as_date, fact_from_published, order_fact_exact, publish_fact
 from orderlens.operators.rfm import rfm_from_snapshot
 from orderlens.plans.extract import read_raw
 from orderlens.schemas import CURATED, RUN_LOG
@@ -116,13 +116,12 @@ def backfill_curated_range(
     for day in dates:
         reopen_log(spark, _log_path(root, day), RUN_LOG)
 
-    # The fact does not depend on D except for its stamp: write it once per date from one computation.
-    stored = join(root, f"work/fact-{extract_date}")
-    overwrite_folder(publish_fact(fact_exact, dates[0]).drop("as_of_date"), stored)
-    fact = fact_from_published(spark.read.parquet(stored))
-    published = [F.col(c).cast("double") if c in MONEY_COLUMNS else F.col(c) for c in fact.columns]
-    stamped = fact.select(*published, F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of_date"))
-    overwrite_partitions(stamped, root, "fact_order_revenue", dates)
+    # The fact is the same for every D: computed for the first date and copied to the folders of the others.
+    overwrite_partition(publish_fact(fact_exact, dates[0]), root, "fact_order_revenue", dates[0])
+    published = read_partition(spark, root, "fact_order_revenue", dates[0], CURATED["fact_order_revenue"])
+    for day in dates[1:]:
+        overwrite_partition(published, root, "fact_order_revenue", day)
+    fact = fact_from_published(published)
 
     overwrite_partitions(customer_snapshot_backfill(fact, dates), root, "customer_daily_snapshot", dates)
     snapshots = read_dataset(spark, root, "customer_daily_snapshot", CURATED["customer_daily_snapshot"]).where(

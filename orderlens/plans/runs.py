@@ -279,7 +279,9 @@ def duplicate_item_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order counts and revenue tied out across fact, customer snapshot and locations at D."""
-    fact = _stored_fact(spark, folder)
+    # Without the line count, Spark leaves out the branch that computes it.
+    needed = ["user_id", "restaurant_id", "order_date", "order_loyalty_flag", "has_discount", "net_order_revenue"]
+    fact = materialize(_fact(spark, folder).select(needed))
     snapshot = customers.customer_daily_snapshot(fact, as_of)
     locs = locations.location_daily_perf(fact, as_of)
     return quality.revenue_reconciliation(fact, as_of, snapshot, locs)
@@ -294,17 +296,20 @@ def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 # Source reads, extract, build and publish
 
 
-def source_table_scan(spark: SparkSession, folder: str, column: str = "order_id", parts: int = 8) -> DataFrame:
-    """The order lines table read whole in parallel ranges of a numeric column."""
+def source_table_scan(spark: SparkSession, folder: str, column: str = "order_id", parts: int = 1) -> DataFrame:
+    """The order lines table read whole, in ``parts`` ranges of a numeric column if asked.
+
+    Spark reads files in parallel by itself; ranges are for databases.
+    """
     src = _source(spark, folder)
-    return src.read("order_items", split_for(src, "order_items", column, parts))
+    return src.read("order_items", split_for(src, "order_items", column, parts) if parts > 1 else None)
 
 
 SPLIT_COLUMNS = {"order_items": "order_id", "order_item_options": "order_id"}
-"""The large source tables are read in parallel ranges of their order number."""
+"""The large tables can be read in parallel ranges of their order number."""
 
 
-def extract_snapshot(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, parallel_reads: int = 8) -> DataFrame:
+def extract_snapshot(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, parallel_reads: int = 1) -> DataFrame:
     """Run the extract for a date into a new raw layer and return its log."""
     root = new_work_dir(spark, "extract")
     return extract.extract_snapshot(
@@ -377,21 +382,27 @@ def dashboard_reports(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_
     return dashboard.reports_as_rows(results)
 
 
-SEGMENT_SIZES_SQL = """
-SELECT segment, COUNT(*) AS customers
-FROM customer_rfm_daily
-WHERE as_of_date = :as_of
-GROUP BY segment
-ORDER BY customers DESC, segment
+LAPSED_SPENDERS_SQL = """
+SELECT user_id, ltv_to_date, last_order_date
+FROM customer_daily_snapshot
+WHERE as_of_date = :as_of AND ltv_to_date >= :spend AND days_since_last_order >= :days
+ORDER BY ltv_to_date DESC, user_id
 """
+LAPSED_SPENDERS = {"spend": 100, "days": 60}
 
 
-def curated_sql(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, sql: str = SEGMENT_SIZES_SQL) -> DataFrame:
-    """Caller SQL with bound parameters over the registered curated tables after a refresh."""
+def curated_sql(
+    spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF, sql: str = LAPSED_SPENDERS_SQL, args=LAPSED_SPENDERS
+) -> DataFrame:
+    """Caller SQL with bound parameters over the registered curated tables after a refresh.
+
+    By default: customers who spent much and have not ordered for some time.
+    ``:as_of`` is always bound to the extract date.
+    """
     root = new_work_dir(spark, "refresh")
     database = _database()
     refresh.daily_refresh(spark, _source(spark, folder), root, _iso(extract_date), database)
-    return catalog.curated_sql(spark, database, sql, {"as_of": orders.as_date(extract_date)})
+    return catalog.curated_sql(spark, database, sql, {**args, "as_of": orders.as_date(extract_date)})
 
 
 def _iso(value) -> str:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from orderlens.__main__ import main
+from orderlens.plans.dashboard import REPORT_NAMES
 from tests.fixtures import edge_tables
 
 
@@ -21,6 +22,10 @@ def test_extract_build_register(spark, scratch, capsys):
     assert "raw/order_items/extract_date=2024-03-31/" in out
     assert "curated/snapshots/customer_rfm_daily" in out
     assert spark.table("cli_lake.fact_order_revenue").count() == 9
+    main(["report", "--root", root, "--date", "2024-03-31", "--database", "cli_lake"])
+    out = capsys.readouterr().out
+    assert all(name in out for name in REPORT_NAMES)
+    assert "|VIP" in out
 
 
 def test_refresh_with_parallel_reads(spark, scratch, capsys):

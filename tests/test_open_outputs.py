@@ -62,8 +62,10 @@ def test_dashboard_rows_equal_the_reports(spark, folder):
 
 
 def test_curated_sql_binds_parameters(spark, folder):
-    got = {r.segment: r.customers for r in runs.curated_sql(spark, folder).collect()}
-    assert got == {r.segment: r.customers for r in runs.segment_distribution(spark, folder).collect()}
+    got = [tuple(r) for r in runs.curated_sql(spark, folder).collect()]
+    snapshot = runs.customer_daily_snapshot(spark, folder).collect()
+    lapsed = [r for r in snapshot if r.ltv_to_date >= 100 and r.days_since_last_order >= 60]
+    assert got and sorted(got, key=str) == sorted(((r.user_id, r.ltv_to_date, r.last_order_date) for r in lapsed), key=str)
 
 
 def test_schema_check_flags_changed_types(spark, folder):
