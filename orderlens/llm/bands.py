@@ -11,16 +11,18 @@ WIDTH = 6.0
 
 
 def fit_bands(scored: DataFrame) -> dict[str, tuple[float, float]]:
-    """Median and spread for each label of ``scored`` (label, size, entropy).
+    """Median and spread for each label of ``scored`` (label, text_key, size, entropy).
 
-    The mean over more characters varies less, so deviations are taken times
-    the square root of the size. Texts without characters don't count.
+    Copies of a text count once, else a text with many copies would set the
+    range. The mean over more characters varies less, so deviations are taken
+    times the square root of the size. Texts without characters don't count,
+    and a label whose texts show no spread has no range.
     """
-    scored = scored.where("size > 0 and label is not null")
+    scored = scored.where("size > 0 and label is not null").groupBy("label", "text_key", "size").agg(F.first("entropy").alias("entropy"))
     middle = scored.groupBy("label").agg(F.percentile_approx("entropy", 0.5, 10_000).alias("middle"))
     off = F.abs(F.col("entropy") - F.col("middle")) * F.sqrt("size")
     spread = scored.join(F.broadcast(middle), "label").groupBy("label").agg(F.first("middle").alias("middle"), F.percentile_approx(off, 0.5, 10_000).alias("spread"))
-    return {r.label: (r.middle, r.spread) for r in spread.collect()}  # one row for each label
+    return {r.label: (r.middle, r.spread) for r in spread.where("spread > 0").collect()}  # one row for each label
 
 
 def deviation(label: np.ndarray, size: np.ndarray, entropy: np.ndarray, bands: dict[str, tuple[float, float]]) -> np.ndarray:

@@ -33,7 +33,8 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     models = fit(count_grams(texts), modified=False)
     if models is None:
         return LanguageModel(None, {})
-    scored = texts.select("text").mapInArrow(_scorer(LanguageModel(models, {})), "label string, score double, rejected boolean, size double, entropy double")
+    schema = "text_key long, label string, score double, rejected boolean, size double, entropy double"
+    scored = texts.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(_scorer(LanguageModel(models, {}), ("text_key",)), schema)
     return LanguageModel(models, fit_bands(scored))
 
 

@@ -86,9 +86,11 @@ def fit_quality(documents: DataFrame) -> QualityModel:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, entropy = _entropy(batch.column("text"), models)
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(size), pa.array(entropy)], ["label", "size", "entropy"])
+            columns = [batch.column("label"), batch.column("text_key"), pa.array(size), pa.array(entropy)]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "text_key", "size", "entropy"])
 
-    return QualityModel(models, fit_bands(texts.mapInArrow(score, "label string, size double, entropy double")))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    return QualityModel(models, fit_bands(keyed.mapInArrow(score, "label string, text_key long, size double, entropy double")))
 
 
 def _entropy(texts: pa.Array, models: CharModels) -> tuple[np.ndarray, np.ndarray]:

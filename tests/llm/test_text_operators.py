@@ -231,6 +231,17 @@ def test_rules_judge_every_row(documents, none):
     assert quality_rules.judge(none, quality_rules.fit_quality(none)).count() == 0
 
 
+def test_copies_of_one_text_do_not_narrow_the_normal_range(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abdeklmnorst", k=rng.randint(2, 8))) for _ in range(600)]
+    make = lambda: " ".join(rng.choices(vocabulary, k=120))
+    rows = [(i, make(), "aa") for i in range(40)]
+    rows += [(100 + i, rows[0][1], "aa") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_rules.judge(docs, quality_rules.fit_quality(docs)).where("row.doc_id < 40").collect()
+    assert sum(r.kept for r in judged) >= 36
+
+
 def test_classifier_ranks_held_out_documents(spark, none):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abdeklmnorst", k=5))
