@@ -1,10 +1,10 @@
 """Rules that reject poor documents: simple counts and n-gram perplexity.
 
 A document fails the simple rules if it is short or repeats itself. The
-others are scored by a modified Kneser-Ney model that was counted over the
-whole corpus, and are rejected if their perplexity lies below or above the
-usual band of their language. Each word is scored by the language that fits
-it best, so that quotations don't count against a document.
+others are scored by the modified Kneser-Ney model of their language, which
+was counted over all its documents, and are rejected if their perplexity lies
+below or above the usual band of that language. So a text in another language
+than its label is rejected too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def fit_quality(documents: DataFrame) -> QualityModel:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, entropy = _entropy(batch.column("text"), models)
+            size, entropy = _entropy(batch.column("text"), batch.column("label"), models)
             columns = [batch.column("label"), batch.column("text_key"), pa.array(size), pa.array(entropy)]
             yield pa.RecordBatch.from_arrays(columns, ["label", "text_key", "size", "entropy"])
 
@@ -93,9 +94,11 @@ def fit_quality(documents: DataFrame) -> QualityModel:
     return QualityModel(models, fit_bands(keyed.mapInArrow(score, "label string, text_key long, size double, entropy double")))
 
 
-def _entropy(texts: pa.Array, models: CharModels) -> tuple[np.ndarray, np.ndarray]:
+def _entropy(texts: pa.Array, labels: pa.Array, models: CharModels) -> tuple[np.ndarray, np.ndarray]:
+    """Size and cross-entropy of each text under its label's model; a label without a model takes the best of all for each word."""
     size, total = score_texts(texts, models)
-    return size, -total[:, -1] / np.maximum(size, 1)
+    column = pa.compute.index_in(labels, pa.array(models.labels, pa.string())).fill_null(len(models.labels)).to_numpy(zero_copy_only=False)
+    return size, -total[np.arange(len(total)), column] / np.maximum(size, 1)
 
 
 def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -110,7 +113,7 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
             counts = text_counts(batch.column("text"))
             n_words, repeated = counts[:, 0], counts[:, 4]
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED * n_words)
-            size, entropy = _entropy(batch.column("text"), model.models) if model.models else np.zeros((2, len(batch)))
+            size, entropy = _entropy(batch.column("text"), batch.column("label"), model.models) if model.models else np.zeros((2, len(batch)))
             off = deviation(batch.column("label").to_pylist(), size, entropy, model.bands)
             columns = [
                 batch.column("row"), *(pa.array(c) for c in counts.T.copy()), pa.array(failed),

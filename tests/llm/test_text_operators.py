@@ -242,6 +242,17 @@ def test_copies_of_one_text_do_not_narrow_the_normal_range(spark):
     assert sum(r.kept for r in judged) >= 36
 
 
+def test_texts_in_another_language_than_their_label_are_rejected(spark):
+    rng = random.Random(9)
+    vocabulary = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(600)] for lang, letters in (("aa", "abdeklmno"), ("bb", "mnorstuvw"))}
+    make = lambda lang: " ".join(rng.choices(vocabulary[lang], k=120))
+    rows = [(i, make("aa" if i % 2 else "bb"), "aa" if i % 2 else "bb") for i in range(80)]
+    rows += [(100, make("aa"), "bb"), (101, make("bb"), "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.row.doc_id for r in quality_rules.judge(docs, quality_rules.fit_quality(docs)).where("kept").collect()}
+    assert not kept & {100, 101} and len(kept) >= 72
+
+
 def test_classifier_ranks_held_out_documents(spark, none):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abdeklmnorst", k=5))
