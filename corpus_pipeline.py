@@ -37,7 +37,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Join the tokens of all documents to training sequences."""
     return pack_documents(docs)
 
 

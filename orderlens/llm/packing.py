@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tokens import ID_TYPE, text_encoder
@@ -153,7 +153,19 @@ def _look_up(places: pd.DataFrame):
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The packed pieces' ``ids`` joined to whole sequences."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(pieces, F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
-    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
+    """The packed token pieces joined to whole training sequences.
+
+    One row for each sequence: its ``length``, its ``ids``, and ``pieces``
+    (offset, doc_id, piece, start, length), which tells where they come from.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    whole = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    # Joined as text, since binary values can only be appended one by one.
+    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
+    return whole.select("sequence_id", "length", ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+
+def piece_ids(ids: Column, offset: Column, length: Column) -> Column:
+    """The part of a sequence's ``ids`` that holds ``length`` ids from ``offset`` on."""
+    size = ID_TYPE.itemsize
+    return F.substring(ids, (offset * size + 1).cast("int"), (length * size).cast("int"))

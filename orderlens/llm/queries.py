@@ -38,15 +38,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of at most 4096 ids."""
-    return pack_documents(_table(spark, folder, "documents"))
+    """Place of every document's tokens in training sequences of at most 4096 ids, with a digest as read from there."""
+    sequences = pack_documents(_table(spark, folder, "documents"))
+    pieces = sequences.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    digest = F.crc32(packing.piece_ids(F.col("ids"), F.col("p.offset"), F.col("p.length")))
+    return pieces.select("p.doc_id", "p.piece", "p.start", "p.length", digest.alias("ids_crc32"), "sequence_id", "p.offset")
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """Cut, digest and pack ``documents``; one row for each piece."""
+    """Training sequences of at most 4096 ids that hold the tokens of all ``documents``."""
     pieces = packing.token_pieces(documents, _tokenizer("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"]))
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:

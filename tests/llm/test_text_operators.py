@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from orderlens.llm import chat, char_models, decontamination, language_id, line_dedup, packing, quality_classifier
-from orderlens.llm import quality_rules, similar_documents, token_files, words
+from orderlens.llm import quality_rules, queries, similar_documents, token_files, words
 from orderlens.llm.page_text import parse, render
 from orderlens.llm.tokens import ID_TYPE, TextEncoder
 
@@ -135,6 +135,19 @@ def test_packed_sequences_hold_every_piece_once_without_gaps(documents, none):
     assert packing.pack(packing.token_pieces(none, tokenizer("word_bpe_49k.json"), 1, 512), 512, ["doc_id"]).count() == 0
 
 
+def test_packed_documents_are_whole_training_sequences(documents, texts, monkeypatch):
+    monkeypatch.setattr(queries, "SEQUENCE_TOKENS", 512)
+    encoder, found = TextEncoder(tokenizer("word_bpe_49k.json")), {}
+    for r in queries.pack_documents(documents).collect():
+        ids = np.frombuffer(r.ids, ID_TYPE).tolist()
+        assert len(ids) == r.length == sum(p.length for p in r.pieces) <= 512
+        for p in r.pieces:
+            found[p.doc_id, p.start] = ids[p.offset : p.offset + p.length]
+    for i, text in enumerate(texts):
+        whole = [x for key in sorted(k for k in found if k[0] == i) for x in found[key]]
+        assert whole == [*np.frombuffer(encoder.encode([text])[0], ID_TYPE).tolist(), 1]
+
+
 def test_similarity_groups_equal_those_of_all_pairs(documents, none, texts):
     sets = [shingles(plain_words(t)) for t in texts]
     group = list(range(len(texts)))
