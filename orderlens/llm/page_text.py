@@ -30,13 +30,21 @@ IMPLIED_END = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
+    "td": ({"td", "th", "caption"}, {"table"}),
+    "th": ({"td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
+} | {
+    name: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})
+    for name in ("thead", "tbody", "tfoot", "caption", "colgroup")
 }
+#: Elements that hold rows or cells. Anything else straight in them is shown before the table.
+TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
+_IN_TABLES = TABLE_PARTS | {"td", "th", "caption", "colgroup", "col"}
 _ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "caption"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NOT_SHOWN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_MAY_HIDE = re.compile("hidden|display", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 
 
@@ -49,6 +57,17 @@ class Node:
         self.name, self.hidden, self.children = name, hidden, []
 
 
+def not_shown(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden. Only names and styles count, not words in other values."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _HIDING_STYLE.search(value) or name == "aria-hidden" and value.strip("\"'").lower() == "true":
+            return True
+    return False
+
+
 def parse(html: str) -> Node:
     """The tree of a page. Tags that don't fit are passed over; open elements end with the page."""
     root = Node("html")
@@ -72,12 +91,46 @@ def parse(html: str) -> Node:
             if open_[k].name == "table":
                 return
 
+    def table_at() -> int:
+        """Place of the innermost open table if none of its cells is open, else 0."""
+        for k in range(len(open_) - 1, 0, -1):
+            if open_[k].name == "table":
+                return k
+            if open_[k].name in ("td", "th", "caption"):
+                return 0
+        return 0
+
+    def enter_table_part(name: str) -> None:
+        """End what doesn't belong around a part of a table, and start the row that a cell lacks."""
+        table = table_at()
+        if not table:
+            return
+        if name == "table":
+            del open_[table:]
+            return
+        inner = table + 1
+        while inner < len(open_) and open_[inner].name in TABLE_PARTS:
+            inner += 1
+        del open_[inner:]
+        if name in ("td", "th") and open_[-1].name != "tr":
+            row = Node("tr")
+            open_[-1].children.append(row)
+            open_.append(row)
+
+    def add(child: Node | str) -> None:
+        """Add to the open element, or before the table if that is no place for ``child``."""
+        stray = child.strip() if isinstance(child, str) else child.name not in _IN_TABLES
+        if stray and open_[-1].name in TABLE_PARTS and (table := table_at()):
+            open_[table - 1].children.insert(-1, child)  # an open table is the last child
+        else:
+            open_[-1].children.append(child)
+
     at = 0
     while at < len(html):
         tag = _TOKEN.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
         if text:
-            open_[-1].children.append(unescape(text))
+            add(unescape(text))
         if not tag:
             break
         at = tag.end()
@@ -91,8 +144,12 @@ def parse(html: str) -> Node:
             end(*IMPLIED_END[name])
         if name in _ENDS_PARAGRAPH:
             end({"p"}, {"table", "td", "th", "li", "div", "blockquote"})
-        node = Node(name, name in HIDDEN or bool(attributes and _NOT_SHOWN.search(attributes)))
-        open_[-1].children.append(node)
+        if name in _IN_TABLES:
+            enter_table_part(name)
+        elif name == "form" and open_[-1].name in TABLE_PARTS:
+            continue  # the rows and cells in it are the table's
+        node = Node(name, name in HIDDEN or bool(attributes and not_shown(attributes)))
+        add(node)
         if name in RAW_TEXT:
             close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(html, at)
             node.children.append(html[at : close.start() if close else len(html)])

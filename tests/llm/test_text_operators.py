@@ -302,6 +302,13 @@ def test_chat_examples_can_be_read_back(spark):
         ("<div hidden>no</div><div style='display:none'>no</div><script>var a='</p>'</script>yes &amp; so", "yes & so"),
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("a < b <3 </nothing>", "a < b <3"),
+        ("<table><td>a<td>b</table>", "a  b"),
+        ("<table><tr><td>a</td></tr><td>b</td><td>c</td></tr><tr><td>d</table>", "a\nb  c\nd"),
+        ("<table><tr><form><td>a</td><td>b</td></form></tr></table>", "a  b"),
+        ("<table>one<tr>two<td>a</td><b>three</b></tr></table>end", "onetwothree\n\na\n\nend"),
+        ("<table><caption>t<tbody><tr><td>a<table><tr><td>in</table><tbody><td>b</table>", "t\na in\nb"),
+        ('<a title="a hidden gem">x</a> <i class="menu hidden md:block">y</i> <b data-a="1" HIDDEN>z</b>', "x y"),
+        ("<p style='color:red; visibility: hidden'>a<p aria-hidden=true>b<p data-style='display:none'>c", "c"),
     ],
 )
 def test_pages_are_laid_out(html, text):
