@@ -1,6 +1,7 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join. A line's tokens are its five-word shingles.
+An exact set-similarity join. A line's tokens are its five-word shingles; a
+line of fewer words is one token, so it is only compared as a whole.
 Tokens are ordered from rare to frequent; two lines that are similar enough
 share a token among the first few of each (prefix filter), have similar sizes
 (length filter), and share it at places that leave room for enough common
@@ -34,15 +35,23 @@ _LINE_SCHEMA = "doc_id long, line_no long, n long, set_key long, prefix array<lo
 
 
 def _line_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles within lines of ``texts``, with the text and the line number of each."""
+    """The tokens of the lines of ``texts``, with the text and the line number of each."""
     words = find_words(texts, _WORDS)
     text = words.text_of_word()
     breaks = np.r_[0, np.cumsum(texts.data == 10)]
     line = breaks[words.start] - breaks[texts.bounds[text]]
-    tokens = word_runs(words.hash, SHINGLE_WORDS)
-    n, last = len(tokens), slice(SHINGLE_WORDS - 1, None)
-    whole = (text[:n] == text[last]) & (line[:n] == line[last])
-    return tokens[whole], text[:n][whole], line[:n][whole]
+    shingles = word_runs(words.hash, SHINGLE_WORDS)
+    n, last = len(shingles), slice(SHINGLE_WORDS - 1, None)
+    tokens, whole = np.zeros(len(text), np.uint64), np.zeros(len(text), bool)
+    tokens[:n] = shingles
+    whole[:n] = (text[:n] == text[last]) & (line[:n] == line[last])
+    first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (line[1:] != line[:-1])][: len(text)])
+    size = np.diff(np.r_[first, len(text)])
+    for k in range(1, SHINGLE_WORDS):
+        short = first[size == k]
+        tokens[short] = word_runs(words.hash[short[:, None] + np.arange(k)].ravel(), k)[::k]
+        whole[short] = True
+    return tokens[whole], text[whole], line[whole]
 
 
 def _cell(tokens: np.ndarray) -> np.ndarray:
@@ -108,9 +117,10 @@ def _describe(frequency: np.ndarray):
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line that is similar to an earlier one; lines are numbered from 0.
 
-    Letters A-Z count as a-z. Lines of fewer than five words are left alone:
-    short lines repeat by chance. Null texts have no lines, rows without
-    doc_id are passed over, and rows with the same doc_id lose the same lines.
+    Letters A-Z count as a-z. A line of fewer than five words repeats another
+    if all its words are the same; lines without words are left alone. Null
+    texts have no lines, rows without doc_id are passed over, and rows with
+    the same doc_id lose the same lines.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     lines = stored(documents.mapInArrow(_describe(_frequency(documents)), _LINE_SCHEMA), "line-prefixes")
@@ -152,7 +162,7 @@ def _may_match(n: str, place: str, m: str, other_place: str) -> Column:
 
 
 def _line_sets(lines: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingles of each of ``lines``."""
+    """The distinct tokens of each of ``lines``."""
     for group in text_groups(lines):
         tokens, text, _ = _line_tokens(group)
         at = np.searchsorted(text, np.arange(len(group) + 1)).tolist()

@@ -168,7 +168,7 @@ def test_repeated_lines_equal_those_of_all_pairs(documents, none, texts):
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
             parts = line.lower().split()
-            if len(parts) >= 5:
+            if parts:
                 tokens = shingles(parts)
                 if any(similar(tokens, e) for e in earlier):
                     expected.add((i, k))
@@ -181,6 +181,13 @@ def test_repeated_lines_equal_those_of_all_pairs(documents, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_lines_and_lines_without_blanks_are_compared(spark):
+    long = "这是一个没有空格的很长的段落，它在许多文件中重复出现。" * 5
+    rows = [(1, f"{long}\nRead more\n\none"), (2, f"two\n{long}\nread  more\n\nRead more now")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1), (2, 2)}
+
+
 def test_benchmark_matches_equal_those_of_a_plain_search(spark, none, texts):
     long = " ".join(f"item{k}" for k in range(40))
     items = [(1, long), (2, long), (3, "short one"), (4, None), (5, ""), (6, texts[0])]
