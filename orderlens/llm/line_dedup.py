@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import stored
+from orderlens.llm.tables import id_type, keyed, stored
 from orderlens.llm.words import WHITE_SPACE, Texts, alphabet, find_words, mix, text_groups, word_runs
 
 SHINGLE_WORDS = 5
@@ -31,7 +31,7 @@ PERCENT = 80
 CELL_BITS = 16
 
 _WORDS = alphabet(WHITE_SPACE, fold_case=True)
-_LINE_SCHEMA = "doc_id long, line_no long, n long, set_key long, prefix array<long>"
+_LINE_SCHEMA = "line_no long, n long, set_key long, prefix array<long>"
 
 
 def _line_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +123,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     the same doc_id lose the same lines.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
-    lines = stored(documents.mapInArrow(_describe(_frequency(documents)), _LINE_SCHEMA), "line-prefixes")
+    schema = f"doc_id {id_type(documents)}, {_LINE_SCHEMA}"
+    lines = stored(documents.mapInArrow(_describe(_frequency(documents)), schema), "line-prefixes")
 
     # Lines with equal sets: the first stands for all, the others go.
     first = lines.groupBy("n", "set_key").agg(F.min(F.struct("doc_id", "line_no", "prefix")).alias("first"))
@@ -194,13 +195,16 @@ def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
     a = pairs.select("a.*", "b").join(text, ["doc_id", "line_no"]).select("b.*", F.col("line").alias("earlier"))
     both = a.join(text, ["doc_id", "line_no"]).select("doc_id", "line_no", "earlier", "line")
-    return both.mapInArrow(same, "doc_id long, line_no long").distinct()
+    return both.mapInArrow(same, f"doc_id {id_type(documents)}, line_no long").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without the lines that repeat an earlier one; a document that loses all its words goes."""
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("line_no").alias("gone"))
-    row = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text")
+    """``documents`` without the lines that repeat an earlier one; a document that loses all its words goes.
+
+    Different texts with the same doc_id each lose their own lines.
+    """
+    row = keyed(documents)
+    gone = repeated_lines(row).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("line_no").alias("gone"))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     joined = row.join(gone, F.col("doc_id") == F.col("of"), "left").select("row", text.alias("left"), F.col("gone").isNotNull().alias("cut"))

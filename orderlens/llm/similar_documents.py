@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from orderlens.llm.components import components
-from orderlens.llm.tables import stored
+from orderlens.llm.tables import id_type, keyed, stored
 from orderlens.llm.words import WHITE_SPACE, alphabet, find_words, mix, text_groups, word_runs
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ CELL_BITS = 16
 _WORDS = alphabet(WHITE_SPACE, fold_case=True)
 _SKETCH_WORDS = 4
 _SET_SCHEMA = (
-    "doc_id long, n_shingles long, set_key long, set_key2 long, prefix array<long>, "
+    "n_shingles long, set_key long, set_key2 long, prefix array<long>, "
     "s0 long, s1 long, s2 long, s3 long"
 )
 
@@ -151,7 +151,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, rank: np.ndarray) -> DataFr
 
     texts = documents.select("doc_id", "text")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(same, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(same, f"a {id_type(documents)}, b {id_type(documents)}")
 
 
 def _sizes_fit(n: Column, m: Column) -> Column:
@@ -168,7 +168,7 @@ def similarity_groups(documents: DataFrame) -> DataFrame:
     and linked with nothing.
     """
     rank = cell_ranks(documents)
-    sets = stored(documents.select("doc_id", "text").mapInArrow(_describe(rank), _SET_SCHEMA), "shingle-sets")
+    sets = stored(documents.select("doc_id", "text").mapInArrow(_describe(rank), f"doc_id {id_type(documents)}, {_SET_SCHEMA}"), "shingle-sets")
     keys = ["n_shingles", "set_key", "set_key2"]
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     # Equal sets: the smallest doc_id stands for all.
@@ -233,6 +233,15 @@ def _other_pairs(entries: DataFrame, distinct: DataFrame, groups: DataFrame) ->
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each group of similar documents: the smallest doc_id."""
-    groups = similarity_groups(documents).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(groups, "doc_id", "left_anti")
+    """``documents`` with one row for each group of similar documents: the smallest doc_id.
+
+    Different texts with the same doc_id are different documents. Of rows
+    with the same doc_id and text, one is kept.
+    """
+    documents = keyed(documents)
+    rows = similarity_groups(documents).where("doc_id is not null").groupBy("doc_id", "component_id").count()
+    # Most documents are neither, and are passed on without a shuffle by key.
+    marked = stored(rows.select("doc_id", (F.col("doc_id") != F.col("component_id")).alias("gone"), "count").where("gone or count > 1"), "copies")
+    once = documents.join(marked.select("doc_id"), "doc_id", "left_anti")
+    repeated = documents.join(marked.where("not gone").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select("row.*").union(repeated.select("row.*"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.session import new_work_dir
 
@@ -16,3 +17,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """(row, doc_id, text) of ``documents``, where ``row`` is the whole row and ``doc_id`` tells apart texts that share one.
+
+    The new doc_id is the old one with a hash of the text, in the same order;
+    it is null where the old one is.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return documents.select(F.struct(*documents.columns).alias("row"), key.alias("doc_id"), "text")
+
+
+def id_type(documents: DataFrame) -> str:
+    """The type of ``doc_id`` as it stands in a schema."""
+    return documents.schema["doc_id"].dataType.simpleString()

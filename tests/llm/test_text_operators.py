@@ -163,6 +163,17 @@ def test_similarity_groups_equal_those_of_all_pairs(documents, none, texts):
     assert similar_documents.similarity_groups(none).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_told_apart(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    a, b, c = text("a"), text("b"), text("c")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = similar_documents.keep_one_of_each(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (None, c)])
+    docs = spark.createDataFrame([(1, a), (2, f"{a}\n{b}"), (2, f"{c}\n{text('d')}")], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()} == {(1, a), (2, b), (2, f"{c}\n{text('d')}")}
+
+
 def test_repeated_lines_equal_those_of_all_pairs(documents, none, texts):
     earlier, expected = [], set()
     for i, text in enumerate(texts):
