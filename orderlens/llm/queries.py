@@ -20,6 +20,7 @@ from orderlens.llm import (
     page_text,
     quality_classifier,
     quality_rules,
+    sentence_pieces,
     similar_documents,
     token_files,
 )
@@ -136,3 +137,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score_quality(documents, quality_classifier.fit_classifier(documents, labels))
     held_out = F.coalesce(_fold("row.doc_id", 4) == 2, F.lit(False))
     return scored.select("row.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def sentence_piece_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document's sentence-piece ids, and of the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = _table(spark, folder, "documents").select("doc_id", sentence_pieces.piece_ids(F.col("text"), model).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", sentence_pieces.piece_text(F.col("ids"), model).alias("text"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
