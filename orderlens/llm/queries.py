@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     chat,
+    conversation_repair,
     decontamination,
     language_id,
     line_dedup,
@@ -24,6 +25,7 @@ from orderlens.llm import (
     similar_documents,
     token_files,
 )
+from orderlens.llm.digests import joined_sha256
 from orderlens.llm.tables import stored
 from orderlens.session import new_work_dir
 
@@ -150,3 +152,25 @@ def sentence_piece_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def conversation_repairs(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns of every conversation named in ``ids`` (conv_id).
+
+    A conversation without turns has no faults, and nothing to repair.
+    """
+    marked = stored(conversation_repair.mark_turns(conversations), "marked-turns")
+    plans = stored(conversation_repair.plan_repairs(marked), "repair-plans")
+    turns = conversation_repair.repaired_turns(marked, plans)
+    lines = turns.select("conv_id", "number", F.concat_ws(":", "role", "text").alias("line"))
+    digests = joined_sha256(lines, "conv_id", "number", "line", "\n")
+    of = lambda df, name: df.withColumnRenamed("conv_id", name)
+    found = ids.select("conv_id").distinct().join(of(plans, "p"), F.col("conv_id").eqNullSafe(F.col("p")), "left")
+    found = found.join(of(digests, "d"), F.col("conv_id").eqNullSafe(F.col("d")), "left")
+    counts = ("gaps", *conversation_repair.FAULTS, "illegal", "cost")
+    return found.select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
