@@ -1,32 +1,28 @@
 """Keep the order revenue fact current while order lines and options stream in.
 
-Both tables are read as file streams with their declared schemas and
-unioned into one stream of order rows. A stateful streaming aggregation
-keyed by ``order_id`` (Spark's own state store, JVM-side) folds every
-arriving row into the order's running totals: smallest customer and
-location, earliest date, loyalty, item and option money in integer cents
-(exact), discount flag and the set of distinct line numbers. Options that
-arrive before their order's lines wait in the state; an order is published
-once it has a usable item row.
-
-In update mode each micro-batch emits the new version of every order it
-changed; the versions are written to ``changes/batch_id=<n>/``. A replayed
-batch recomputes the same versions from the same checkpointed state and
-offsets and overwrites its own folder, so a stop and restart never loses or
-doubles a change. Each order's latest version supersedes (retracts) every
-earlier one: all figures read only the latest version, so an order whose
-later lines move its date, location or customer counts once, under its
-final values.
-
-The log grows with every batch; :func:`compact_changes` writes each order's
-latest version up to a batch into ``compacted/through_batch=<n>/``, and
-readers then take that folder plus only the batches after it (pruned by
-the ``batch_id`` partition), so reads stay proportional to the orders, not
-to their history of versions.
+Both tables are read as file streams with their declared schemas and unioned
+into one stream of order rows. Each micro-batch rolls its own rows up per
+order (smallest customer and location, earliest date, loyalty, item and option
+money in whole cents, discount flag, set of line numbers) and writes the
+roll-up to ``changes/batch_id=<n>/``. Nothing is kept in the stream's state.
+
+Roll-ups of one order merge by the same rules that made them, in any order, so
+an order's current values are the merge of all its roll-ups. Options may come
+before their lines; an order is published once it has a usable item row. A
+replayed batch has the same rows and overwrites its own folder, so a stop and
+restart never loses or doubles one.
+
+:func:`compact_changes` merges all roll-ups up to a batch into
+``compacted/through_batch=<n>/``, one row per order. Readers start from the
+last of these folders and add only the batches after it, so reads stay
+proportional to the orders. Folders that a compaction covers are left in
+place: an expiry rule of the storage may remove them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +36,9 @@ from orderlens.sources.layout import list_folders, path_exists
 
 CHANGES_FOLDER = "changes"
 
-VERSION_SCHEMA = T.StructType(
+COMPACTED_FOLDER = "compacted"
+
+ROLLUP_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
         T.StructField("user_id", T.StringType()),
@@ -48,14 +46,13 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("order_day", T.IntegerType()),
         T.StructField("order_loyalty_flag", T.IntegerType()),
         T.StructField("gross_cents", T.LongType()),
-        T.StructField("lineitems_count", T.LongType()),
+        T.StructField("lines", T.ArrayType(T.IntegerType())),
         T.StructField("option_cents", T.LongType()),
         T.StructField("has_discount", T.IntegerType()),
+        T.StructField("has_items", T.IntegerType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
-DATA_SCHEMA = T.StructType([f for f in VERSION_SCHEMA.fields if f.name != "batch_id"])
-COMPACTED_FOLDER = "compacted"
 
 
 def _cents(amount) -> F.Column:
@@ -91,23 +88,31 @@ def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
     return item_rows.unionByName(option_rows)
 
 
-def order_versions(rows: DataFrame) -> DataFrame:
-    """Running per-order totals of a (streaming) row stream; one row per changed order."""
-    return (
-        rows.groupBy("order_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.min("restaurant_id").alias("restaurant_id"),
-            F.min("order_day").alias("order_day"),
-            F.max("loyalty").alias("order_loyalty_flag"),
-            F.sum("item_cents").alias("gross_cents"),
-            # Distinct line numbers of the order: a small set per order, kept in the state.
-            F.collect_set("lineitem_id").alias("lines"),
-            F.sum("option_cents").alias("option_cents"),
-            F.coalesce(F.max("discount"), F.lit(0)).alias("has_discount"),
-            F.max("is_item").alias("has_items"),
-        )
-    )
+def _merged(lines: F.Column, **renamed: str) -> list[F.Column]:
+    """How order rows, or roll-ups of them, are folded into one per order."""
+    name = lambda c: renamed.get(c, c)
+    return [
+        F.min("user_id").alias("user_id"),
+        F.min("restaurant_id").alias("restaurant_id"),
+        F.min("order_day").alias("order_day"),
+        F.max(name("order_loyalty_flag")).alias("order_loyalty_flag"),
+        F.sum(name("gross_cents")).alias("gross_cents"),
+        lines.alias("lines"),  # distinct line numbers: a small set per order
+        F.sum("option_cents").alias("option_cents"),
+        F.coalesce(F.max(name("has_discount")), F.lit(0)).alias("has_discount"),
+        F.max(name("has_items")).alias("has_items"),
+    ]
+
+
+def roll_up_rows(rows: DataFrame) -> DataFrame:
+    """One roll-up per order of the rows of :func:`order_row_stream`."""
+    renamed = {"order_loyalty_flag": "loyalty", "gross_cents": "item_cents", "has_discount": "discount", "has_items": "is_item"}
+    return rows.groupBy("order_id").agg(*_merged(F.collect_set("lineitem_id"), **renamed))
+
+
+def merge_rollups(rollups: DataFrame) -> DataFrame:
+    """One roll-up per order, from any number of them."""
+    return rollups.groupBy("order_id").agg(*_merged(F.array_distinct(F.flatten(F.collect_list("lines")))))
 
 
 def read_order_streams(spark: SparkSession, items_dir: str, options_dir: str, files_per_batch: int | None = None):
@@ -133,34 +138,25 @@ def start_order_fact_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     compact_every: int | None = None,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream that writes order versions under ``output_dir``.
+    """Start the stream that writes each micro-batch's order roll-ups under ``output_dir``.
 
-    With ``compact_every`` = k, every k-th micro-batch also folds all versions
-    so far into a compaction: the upserted table, one row per order, that
-    readers start from.
+    ``after_batch`` is called with each batch that is written. It is called
+    again with the same batch if that is replayed. With ``compact_every`` = k,
+    every k-th micro-batch also merges all roll-ups so far.
     """
     items, options = read_order_streams(spark, items_dir, options_dir, files_per_batch)
-    versions = order_versions(order_row_stream(items, options))
     target = f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        published = batch.where(F.col("has_items") == 1).select(
-            "order_id",
-            "user_id",
-            "restaurant_id",
-            "order_day",
-            "order_loyalty_flag",
-            "gross_cents",
-            F.size("lines").cast(T.LongType()).alias("lineitems_count"),
-            "option_cents",
-            "has_discount",
-        )
-        published.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        roll_up_rows(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if after_batch:
+            after_batch(batch.sparkSession, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_changes(batch.sparkSession, output_dir, through=batch_id)
 
-    writer = versions.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = order_row_stream(items, options).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -168,75 +164,67 @@ def start_order_fact_stream(
     return writer.start()
 
 
-def _latest_compaction(spark: SparkSession, output_dir: str) -> int | None:
-    """Last batch covered by a finished compaction (one whose write completed), if any."""
-    folder = f"{output_dir.rstrip('/')}/{COMPACTED_FOLDER}"
-    done = [
-        int(name.split("=", 1)[1])
-        for name in list_folders(spark, folder)
-        if name.startswith("through_batch=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")
-    ]
-    return max(done) if done else None
-
+def read_log(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of a log that matter: its last compaction and every batch after it.
 
-def read_changes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The order versions that matter: the latest compaction plus every batch after it."""
-    base = output_dir.rstrip("/")
-    batches = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{CHANGES_FOLDER}")
-    through = _latest_compaction(spark, base)
-    if through is None:
+    With ``before``, as the log stood before that batch was written.
+    """
+    base = folder.rstrip("/")
+    compactions = f"{base}/{COMPACTED_FOLDER}"
+    written = [int(name.split("=")[1]) for name in list_folders(spark, compactions) if name.startswith("through_batch=")]
+    usable = [n for n in written if before is None or n < before]
+    # A compaction counts once its write was completed.
+    last = next((n for n in sorted(usable, reverse=True) if path_exists(spark, f"{compactions}/through_batch={n}/_SUCCESS")), None)
+    batches = spark.read.schema(schema).parquet(f"{base}/{CHANGES_FOLDER}")
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    if last is None:
         return batches
-    compacted = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/{COMPACTED_FOLDER}/through_batch={through}")
-    return compacted.unionByName(batches.where(F.col("batch_id") > F.lit(through)))
-
+    compacted = spark.read.schema(schema).parquet(f"{compactions}/through_batch={last}")
+    return compacted.unionByName(batches.where(F.col("batch_id") > last))
 
-def compact_changes(spark: SparkSession, output_dir: str, through: int | None = None) -> int | None:
-    """Write each order's latest version up to batch ``through`` (default: the last written) into a
-    new compaction; returns that batch id.
 
-    Earlier folders are left in place; readers skip what the compaction covers.
-    """
-    base = output_dir.rstrip("/")
-    changes = read_changes(spark, base)
-    last = through if through is not None else changes.agg(F.max("batch_id").alias("m")).first()["m"]
+def compact_log(
+    spark: SparkSession, folder: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], through: int | None = None
+) -> int | None:
+    """``merge`` the rows of a log up to batch ``through`` (default: the last one) into a new compaction; returns that batch."""
+    last = through if through is not None else read_log(spark, folder, schema).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    fields = [f.name for f in VERSION_SCHEMA.fields if f.name != "order_id"]
-    latest = (
-        changes.where(F.col("batch_id") <= F.lit(last))
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("v"))
-        .select("order_id", "v.*")
-    )
-    latest.write.mode("overwrite").parquet(f"{base}/{COMPACTED_FOLDER}/through_batch={last}")
+    merged = merge(read_log(spark, folder, schema, before=last + 1)).withColumn("batch_id", F.lit(last).cast("long"))
+    merged.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{COMPACTED_FOLDER}/through_batch={last}")
     return int(last)
 
 
-def _money_of(cents: F.Column) -> F.Column:
+def read_changes(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame:
+    """The order roll-ups written so far, or before a batch."""
+    return read_log(spark, output_dir, ROLLUP_SCHEMA, before)
+
+
+def compact_changes(spark: SparkSession, output_dir: str, through: int | None = None) -> int | None:
+    """Merge the order roll-ups up to a batch into one row per order; returns that batch."""
+    return compact_log(spark, output_dir, ROLLUP_SCHEMA, merge_rollups, through)
+
+
+def money_of(cents: F.Column) -> F.Column:
     return (cents.cast(SUM_MONEY) / F.lit(100)).cast(SUM_MONEY)
 
 
 def _money(cents: str) -> F.Column:
-    return _money_of(F.col(cents))
+    return money_of(F.col(cents))
 
 
 def current_fact_exact(changes: DataFrame) -> DataFrame:
-    """Each order's latest version, in the exact fact shape; earlier versions are superseded."""
-    fields = [f.name for f in VERSION_SCHEMA.fields if f.name not in ("order_id", "batch_id")]
-    latest = (
-        changes.groupBy("order_id")
-        .agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("v"))
-        .select("order_id", "v.*")
-    )
-    return latest.select(
+    """The order fact that the roll-ups ``changes`` add up to, in its exact form."""
+    return merge_rollups(changes).where("has_items = 1").select(
         "order_id",
         "user_id",
         "restaurant_id",
         F.date_from_unix_date(F.col("order_day")).alias("order_date"),
         "order_loyalty_flag",
         _money("gross_cents").alias("gross_item_revenue"),
-        "lineitems_count",
+        F.size("lines").cast(T.LongType()).alias("lineitems_count"),
         _money("option_cents").alias("option_revenue"),
         "has_discount",
-        _money_of(F.col("gross_cents") + F.col("option_cents")).alias("net_order_revenue"),
+        money_of(F.col("gross_cents") + F.col("option_cents")).alias("net_order_revenue"),
     )

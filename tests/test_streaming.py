@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
-from orderlens.operators import customers, locations, orders, reports
+from orderlens.operators import customers, locations, orders, reports, rfm
 from orderlens.streaming import figures
 from orderlens.streaming.orders import compact_changes, current_fact_exact, read_changes, start_order_fact_stream
+from orderlens.streaming.rfm import current_rfm, start_rfm_stream
 from tests.fixtures import AS_OF, edge_tables, item, option
 
 
@@ -68,3 +69,31 @@ def test_stream_compacts_every_few_batches(spark, scratch):
     assert os.listdir(os.path.join(out, "compacted"))
     batch = orders.order_fact_exact(items, options)
     assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(batch, 0)
+
+
+def test_streamed_scores_take_back_what_changed_orders_counted_for(spark, scratch):
+    """Made-up rows: later lines give order 4 another customer, order 2 an earlier date, order 9 a later loyalty line."""
+    items, options = edge_tables(spark)
+    late_items, late_options = edge_tables(
+        spark,
+        items=[
+            item(4, 2, "u0", "r2", "2024-01-01 08:00:00", True, "1.00", 1),
+            item(2, 2, "u1", "r1", "2023-06-01 00:00:00", False, "8.00", 1),
+            item(9, 2, "u5", "r3", "2024-01-31 09:00:00", None, "4.01", 3),
+            item(77, 1, "u7", "r3", "2024-03-31 09:00:00", True, "4.00", 1),
+        ],
+        options=[option(9, 1, "0.07", 3), option(3, 1, "-11.99", 1)],
+    )
+    in_items, in_options = os.path.join(scratch, "items"), os.path.join(scratch, "options")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    all_items, all_options = items.limit(0), options.limit(0)
+    for part, (new_items, new_options) in enumerate([(items, options), (late_items, late_options), (late_items, options)]):
+        new_items.write.parquet(f"{in_items}/{part}")
+        new_options.write.parquet(f"{in_options}/{part}")
+        start_rfm_stream(spark, f"{in_items}/*", f"{in_options}/*", out, ck, AS_OF, available_now=True, compact_every=2).awaitTermination()
+        all_items, all_options = all_items.unionByName(new_items), all_options.unionByName(new_options)
+        batch = rfm.customer_rfm_daily(orders.order_fact_exact(all_items, all_options), AS_OF)
+        streamed = current_rfm(spark, out)
+        assert streamed.columns == batch.columns
+        assert rows_of(streamed, 0) == rows_of(batch, 0)
+    assert "u2" not in {r.user_id for r in streamed.collect()}
