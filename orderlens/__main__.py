@@ -6,7 +6,7 @@
     python -m orderlens backfill --root ROOT --date E --first D1 --last D2
     python -m orderlens register --root ROOT [--database NAME]
     python -m orderlens refresh  --root ROOT (--tables FOLDER | --jdbc-url URL) [--date E]
-    python -m orderlens report   --root ROOT [--date D] [--database NAME]
+    python -m orderlens report   --root ROOT [--date D]
 
 ``report`` prints the dashboard reports of a date that is already built, and
 ``refresh`` those of the date it built. Dates default to today in UTC. JDBC credentials come from the environment
@@ -19,9 +19,7 @@ import argparse
 import os
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from orderlens.operators.orders import as_date
 from orderlens.plans import curate, dashboard, extract, refresh
 from orderlens.sources import catalog
 from orderlens.sources.layout import today_utc
@@ -79,9 +77,8 @@ def main(argv=None) -> None:
         catalog.register_curated_tables(spark, args.database, args.root)
         out = catalog.visible_partition_counts(spark, args.database)
     elif args.command == "report":
-        catalog.register_curated_tables(spark, args.database, args.root)
-        out = catalog.visible_partition_counts(spark, args.database).where(F.col("as_of_date") == as_date(day))
-        reports = dashboard.dashboard_reports(spark, args.database, day)
+        out = curate.curated_row_counts(spark, args.root, [day])
+        reports = dashboard.published_reports(spark, args.root, day)
     else:
         out, reports = refresh.daily_refresh(
             spark,

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import calendar, customers, history, locations, orders, quality, reports, rfm
+from orderlens.operators import baskets, calendar, churn, customers, history, locations, orders, promotions, quality, reports, rfm
 from orderlens.operators.dates import date_range
 from orderlens.plans import curate, dashboard, extract, refresh
 from orderlens.session import materialize, new_work_dir, use_utc
@@ -433,3 +433,31 @@ def weekly_location_trend(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
     """Per location and calendar week: orders, revenue, AOV and change on the week before."""
     src = _source(spark, folder)
     return calendar.weekly_location_trend(_fact(spark, folder), src.read("date_dim"), as_of)
+
+
+# Promotions, baskets and churn
+
+
+def promotion_return_rates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per promotion up to D: orders, revenue, discount given and the share of orders followed by another in 30 days."""
+    items, options = _orders(spark, folder)
+    return promotions.promotion_return_rates(orders.order_fact_exact(items, options), options, as_of)
+
+
+def menu_item_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items ordered together, and how much more often than chance."""
+    items, _ = _orders(spark, folder)
+    return baskets.menu_item_pairs(items)
+
+
+def churn_probability(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per known customer at D, the chance of no order in the next 90 days, learned from orders up to D."""
+    return churn.churn_probability(_fact(spark, folder), as_of)
+
+
+def published_reports(spark: SparkSession, folder: str, extract_date=DEFAULT_AS_OF) -> DataFrame:
+    """The five dashboard reports of a published date as rows of one measure each, read from its folders."""
+    root = new_work_dir(spark, "published")
+    extract.extract_snapshot(spark, _source(spark, folder), root, _iso(extract_date))
+    curate.build_curated(spark, root, _iso(extract_date))
+    return dashboard.reports_as_measures(dashboard.published_reports(spark, root, extract_date))

@@ -60,6 +60,8 @@ CASES = {
     "weekday_location_revenue": ({}, {"as_of": D}),
     "customer_cohorts": ({}, {"as_of": D, "active_days": 90}),
     "weekly_location_trend": ({}, {"as_of": D}),
+    "promotion_return_rates": ({}, {"as_of": D}),
+    "menu_item_pairs": ({}, {}),
 }
 ALIASES = {
     "daily_refresh": ("curated_row_counts", {"as_of": D}),
