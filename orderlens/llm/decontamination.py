@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import stored
+from orderlens.llm.tables import stored, whole_row
 from orderlens.llm.words import NOT_ALPHANUMERIC, alphabet, find_words, text_groups
 
 #: Words of a benchmark item that must stand together in a document; a shorter item must stand there whole.
@@ -152,7 +152,7 @@ def find_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     block takes a pass over the documents for each.
     """
     found = documents.select(
-        F.struct(*documents.columns).alias("row"), F.lit(0).cast("long").alias("n_words"), F.array().cast(f"array<{_MATCH}>").alias("matches")
+        whole_row(documents), F.lit(0).cast("long").alias("n_words"), F.array().cast(f"array<{_MATCH}>").alias("matches")
     )
     earlier = False
     for passages in _blocks(benchmark):

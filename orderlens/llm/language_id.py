@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.bands import WIDTH, deviation, fit_bands
+from orderlens.llm.bands import WIDTH, Bands, deviation, fit_bands
 from orderlens.llm.char_models import CharModels, count_grams, fit, score_texts
+from orderlens.llm.tables import row_schema, whole_row
 
 UNKNOWN = "und"
 
@@ -24,7 +25,7 @@ UNKNOWN = "und"
 @dataclass(frozen=True)
 class LanguageModel:
     models: CharModels | None
-    bands: dict[str, tuple[float, float]]
+    bands: Bands
 
 
 def fit_languages(texts: DataFrame) -> LanguageModel:
@@ -63,10 +64,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the language's probability among those learned. A text that
     is null or has no letter has the language ``und`` with score 0.
     """
-    row = F.struct(*documents.columns).alias("row")
+    row = whole_row(documents)
     if model.models is None:
         return documents.select(row, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    schema = f"row {documents.schema.simpleString()}, text string, label string, score double, rejected boolean, size double, entropy double"
+    schema = row_schema(documents, "text string, label string, score double, rejected boolean, size double, entropy double")
     scored = documents.select(row, "text").mapInArrow(_scorer(model, ("row", "text")), schema)
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return scored.select(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import id_type, keyed, stored
+from orderlens.llm.tables import id_type, keyed, quoted, stored
 from orderlens.llm.words import WHITE_SPACE, Texts, alphabet, find_words, mix, text_groups, word_runs
 
 SHINGLE_WORDS = 5
@@ -209,5 +209,5 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     joined = row.join(gone, F.col("doc_id") == F.col("of"), "left").select("row", text.alias("left"), F.col("gone").isNotNull().alias("cut"))
     return joined.where(~F.col("cut") | F.col("left").rlike(r"[^ \t\r\n\x0B\f]")).select(
-        *(F.col("left").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns)
+        *(F.col("left").alias("text") if c == "text" else F.col(f"row.{quoted(c)}") for c in documents.columns)
     )

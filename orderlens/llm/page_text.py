@@ -14,7 +14,8 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from orderlens.llm.tables import row_schema, whole_row
 
 # Element names as HTML defines them.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -264,13 +265,11 @@ def _cell_text(cell: Node) -> str:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (html and other columns) as a struct ``row``, with the visible ``text``; null html gives null."""
-    schema = pages.schema
+    others = pages.drop("html")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [None if html is None else render(parse(html)) for html in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column("row")], ["text", "row"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    kept = F.struct(*(c for c in pages.columns if c != "html"))
-    row = "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in schema if f.name != "html") + ">"
-    return pages.select("html", kept.alias("row")).mapInArrow(extract, f"text string, row {row}")
+    return pages.select("html", whole_row(others)).mapInArrow(extract, row_schema(others, "text string"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import row_schema, whole_row
 from orderlens.llm.words import WHITE_SPACE, alphabet, find_words, mix, text_groups, word_runs
 
 PASSAGE_WORDS = 128
@@ -184,5 +185,4 @@ def score_quality(documents: DataFrame, model: QualityClassifier | None) -> Data
             p = model.score(*passages(batch.column("text"))) if model else np.full(len(batch), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(p)], ["row", "score"])
 
-    row = F.struct(*documents.columns).alias("row")
-    return documents.select(row, "text").mapInArrow(score, f"row {documents.schema.simpleString()}, score double")
+    return documents.select(whole_row(documents), "text").mapInArrow(score, row_schema(documents, "score double"))

@@ -18,8 +18,9 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.bands import WIDTH, deviation, fit_bands
+from orderlens.llm.bands import WIDTH, Bands, deviation, fit_bands
 from orderlens.llm.char_models import CharModels, count_grams, fit, score_texts
+from orderlens.llm.tables import row_schema, whole_row
 from orderlens.llm.words import WHITE_SPACE, SpanHash, alphabet, find_words, mix, text_groups, word_runs
 
 MIN_WORDS = 50
@@ -35,7 +36,7 @@ _UNKNOWN = "und"
 @dataclass(frozen=True)
 class QualityModel:
     models: CharModels | None
-    bands: dict[str, tuple[float, float]]
+    bands: Bands
 
 
 def text_counts(texts: pa.Array) -> np.ndarray:
@@ -121,8 +122,7 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["row", *COUNTS, "base_failed", "perplexity", "kept"])
 
-    row = F.struct(*documents.columns)
-    marked = documents.select(row.alias("row"), "text", F.coalesce("lang", F.lit(_UNKNOWN)).alias("label"))
+    marked = documents.select(whole_row(documents), "text", F.coalesce("lang", F.lit(_UNKNOWN)).alias("label"))
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    schema = f"row {documents.schema.simpleString()}, {counts}, base_failed boolean, perplexity double, kept boolean"
+    schema = row_schema(documents, f"{counts}, base_failed boolean, perplexity double, kept boolean")
     return marked.mapInArrow(decide, schema)

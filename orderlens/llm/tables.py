@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import new_work_dir
 
@@ -19,6 +20,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> str:
+    """A column's ``name`` as an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct ``row``, so that they can't clash with an operator's own."""
+    return F.struct(*map(quoted, df.columns)).alias("row")
+
+
+def row_schema(df: DataFrame, fields: str) -> T.StructType:
+    """A schema with the ``row`` of ``df`` and more ``fields``, given as ``name type, ...``."""
+    return T.StructType([T.StructField("row", df.schema), *T.DataType.fromDDL(fields)])
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """(row, doc_id, text) of ``documents``, where ``row`` is the whole row and ``doc_id`` tells apart texts that share one.
 
@@ -26,7 +42,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     it is null where the old one is.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    return documents.select(F.struct(*documents.columns).alias("row"), key.alias("doc_id"), "text")
+    return documents.select(whole_row(documents), key.alias("doc_id"), "text")
 
 
 def id_type(documents: DataFrame) -> str:
