@@ -117,10 +117,14 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     """Digest of each conversation, read back from its training examples."""
     examples = chat.format_examples(conversations)
     reply = chat.trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end"))
-    part = F.struct("example", reply.alias("reply"), "text")
-    whole = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
-    trained = F.array_join(F.transform("parts", lambda p: p["reply"]), "")
-    turns = chat.read_turns(F.element_at("parts", -1)["text"])
+    # Each example repeats the turns before it, so only the replies and the last text are gathered.
+    whole = examples.groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("example", reply.alias("reply")))).alias("replies"),
+        F.max_by("text", "example").alias("last"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    trained = F.array_join(F.transform("replies", lambda r: r["reply"]), "")
+    turns = chat.read_turns(F.col("last"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return whole.select("conv_id", turns.alias("turns"), trained.alias("trained"), "formatted_chars").select(
         "conv_id",
