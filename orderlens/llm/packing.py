@@ -5,50 +5,57 @@ combination of the others that fits, found by a subset-sum search on a
 bitset. Only lengths matter to that search, and there are at most
 ``capacity`` of them; so the plan is made from the number of items of each
 length, and a combination is used as often as the items allow. The plan's
-size therefore does not depend on the number of items, which Spark numbers
-within their length and looks up in the plan.
+size therefore does not depend on the number of items. Tasks number the items
+of each length as they write them; with the counts of the tasks before, that
+gives an item's place in the plan. So token ids are shuffled once, when the
+pieces of a sequence meet.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.tables import row_schema, stored, whole_row
 from orderlens.llm.tokens import ID_TYPE, text_encoder
 
+#: Rows of counts, 24 bytes each, that are sent to every worker at most.
+BROADCAST_ROWS = 1_000_000
+
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """The ids of every document, each followed by ``end_id``, cut into pieces of at most ``capacity`` ids.
 
-    ``ids`` holds little-endian 32-bit ids. A null text counts as empty.
+    ``ids`` holds little-endian ids of 16 bits if that is enough for the
+    vocabulary, else of 32 bits. A null text counts as empty.
     """
-    end = np.array([end_id], ID_TYPE).tobytes()
-    step = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
+        kind = np.dtype("<u2") if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else ID_TYPE
+        end, step = np.array([end_id], kind).tobytes(), capacity * kind.itemsize
         for batch in batches:
             for i in range(0, len(batch), 256):
                 some = batch.slice(i, 256)
                 rows = [
                     (doc_id, k, k * capacity, part)
                     for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist()))
-                    for whole in (ids + end,)
+                    for whole in (np.frombuffer(ids, ID_TYPE).astype(kind).tobytes() + end,)
                     for k, part in enumerate(whole[a : a + step] for a in range(0, len(whole), step))
                 ]
                 doc_id, piece, start, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_id, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array([len(x) // ID_TYPE.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                     pa.array([len(x) // kind.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
 
@@ -108,29 +115,44 @@ def _places(plan: list[tuple[Counter, int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "bin", "per_bin", "offset"], dtype="int64").sort_values(["length", "first"])
 
 
-def pack(items: DataFrame, capacity: int, order: list[str]) -> DataFrame:
+def _number(capacity: int):
+    """Number the rows of each length within their task."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = batch.column("length").fill_null(0).to_numpy(zero_copy_only=False)
+            if len(length) and not 0 < length.min() <= length.max() <= capacity:
+                raise ValueError(f"lengths must be from 1 to {capacity}")
+            order = np.argsort(length, kind="stable")
+            number = np.empty(len(length), np.int64)
+            number[order] = np.arange(len(length)) - np.searchsorted(length[order], length[order])
+            number += used[length]
+            used += np.bincount(length, minlength=len(used))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("length"), pa.array(np.full(len(length), task)), pa.array(number)], ["row", "length", "task", "number"])
+
+    return number
+
+
+def pack(items: DataFrame, capacity: int) -> DataFrame:
     """Give every row of ``items`` a ``sequence_id`` and an ``offset`` in that sequence.
 
     ``length`` is a row's size, from 1 to ``capacity``; other columns are
-    kept, and ``order`` names those that tell rows apart. Rows alike in all of
-    them get places of their own. ``items`` is read three times: pass a
-    stored table. The items of a frequent length are numbered in many parts.
+    kept. Rows alike in all columns get places of their own. ``items`` is
+    computed once.
     """
-    counts = {r.length: r["count"] for r in items.groupBy("length").count().collect()}  # at most `capacity` rows
-    if any(length is None or not 0 < length <= capacity for length in counts):
-        raise ValueError(f"lengths must be from 1 to {capacity}")
-    places = _places(plan_bins(counts, capacity))
-    parts = max(1, math.isqrt(max(counts.values(), default=1)))
-
-    row = F.struct(*items.columns)
-    split = items.select("length", F.pmod(F.xxhash64(*order), F.lit(parts)).alias("part"), row.alias("row"))
-    sizes = split.groupBy("length", "part").count()
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "part").orderBy(*(f"row.{c}" for c in order))
-    numbered = split.withColumn("number", F.row_number().over(within) - 1).join(before, ["length", "part"])
-    place = _look_up(places)("length", F.col("before") + F.col("number"))
-    return numbered.select("row", place.alias("place")).select("row.*", "place.sequence_id", "place.offset")
+    schema = row_schema(items, "length long, task long, number long")
+    rows = items.select(whole_row(items), F.col("length").cast("long").alias("length"))
+    numbered = stored(rows.mapInArrow(_number(capacity), schema), "numbered-items")
+    sizes = stored(numbered.groupBy("length", "task").agg(F.count("*").alias("n")), "length-counts")
+    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most `capacity` rows
+
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if sizes.count() <= BROADCAST_ROWS:  # beyond that, the rows are shuffled to their counts
+        before = F.broadcast(before)
+    place = _look_up(_places(plan_bins(counts, capacity)))("length", F.col("before") + F.col("number"))
+    return numbered.join(before, ["length", "task"]).select("row", place.alias("place")).select("row.*", "place.sequence_id", "place.offset")
 
 
 def _look_up(places: pd.DataFrame):
@@ -157,12 +179,14 @@ def sequences(packed: DataFrame) -> DataFrame:
 
     One row for each sequence: its ``length``, its ``ids``, and ``pieces``
     (offset, doc_id, piece, start, length), which tells where they come from.
+    ``ids`` has 32-bit ids, whatever the pieces have.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
     whole = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    # Joined as text, since binary values can only be appended one by one.
-    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
-    return whole.select("sequence_id", "length", ids.alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+    # Joined as text, since binary values can only be appended one by one; two bytes of zeros widen each 16-bit id.
+    digits = F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "")
+    digits = F.when(F.length(digits) == 4 * F.col("length"), F.regexp_replace(digits, "(.{4})", "$10000")).otherwise(digits)
+    return whole.select("sequence_id", "length", F.unhex(digits).alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
 
 
 def piece_ids(ids: Column, offset: Column, length: Column) -> Column:

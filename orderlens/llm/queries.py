@@ -51,8 +51,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Training sequences of at most 4096 ids that hold the tokens of all ``documents``."""
     pieces = packing.token_pieces(documents, _tokenizer("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
-    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"]))
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._limit = cache_pieces
         self._ids: dict[str, bytes] = {}
 

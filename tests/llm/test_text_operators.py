@@ -1,5 +1,6 @@
 """The text operators against plain-Python versions, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -124,7 +125,7 @@ def test_fullest_combination_is_the_best_of_all():
 
 def test_packed_sequences_hold_every_piece_once_without_gaps(documents, none):
     pieces = packing.token_pieces(documents, tokenizer("word_bpe_49k.json"), 1, 512).cache()
-    rows = packing.pack(pieces, 512, ["doc_id", "piece", "ids"]).collect()
+    rows = packing.pack(pieces, 512).collect()
     assert Counter((r.doc_id, r.piece, bytes(r.ids)) for r in rows) == Counter((r.doc_id, r.piece, bytes(r.ids)) for r in pieces.collect())
     ends = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
@@ -132,7 +133,7 @@ def test_packed_sequences_hold_every_piece_once_without_gaps(documents, none):
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 512
     assert len(ends) <= sum(ends.values()) / 512 * 1.05 + 1
-    assert packing.pack(packing.token_pieces(none, tokenizer("word_bpe_49k.json"), 1, 512), 512, ["doc_id"]).count() == 0
+    assert packing.pack(packing.token_pieces(none, tokenizer("word_bpe_49k.json"), 1, 512), 512).count() == 0
 
 
 def test_packed_documents_are_whole_training_sequences(documents, texts, monkeypatch):
@@ -331,3 +332,14 @@ def test_chat_examples_can_be_read_back(spark):
 )
 def test_pages_are_laid_out(html, text):
     assert render(parse(html)) == text
+
+
+def test_a_conversation_of_thousands_of_turns_is_formatted(spark):
+    """Made-up turns, 1.5 million characters in all; each reply's example repeats everything before it."""
+    turns = [("assistant" if k % 2 else "user", f"{k} " * 100) for k in range(3_000)]
+    conversation = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    row = queries.chat_examples(conversation).first()
+    replies = "".join(text for role, text in turns if role == "assistant")
+    assert (row.n_turns, row.loss_chars) == (len(turns), len(replies))
+    assert row.loss_sha256 == hashlib.sha256(replies.encode()).hexdigest()
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
