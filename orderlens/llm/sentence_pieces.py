@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import groupby, islice
 
@@ -39,6 +40,22 @@ def _each_bad_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("each_bad_byte", _each_bad_byte)
 
 
+class _Parts(dict):
+    """The ids of parts of text, found when first asked for. Frequent parts come early: when it is full, the first half stays."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self._encode(part)
+        if len(part) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PARTS:
+                for late in list(islice(self, CACHED_PARTS // 2, None)):
+                    del self[late]
+            self[part] = ids
+        return ids
+
+
 class PieceModel:
     """A byte-pair model with byte fallback that keeps all white space, as read from its file."""
 
@@ -53,10 +70,11 @@ class PieceModel:
         if len(self._bytes) < 256 or any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self._text.values()):
             raise ValueError("the model needs byte fallback and pieces that end with a word or line")
         self._id = {p: i for i, p in self._text.items()}
+        self._length = {i: len(p) for i, p in self._text.items()}
         self._score = {p: model.get_score(i) for p, i in self._id.items()}
         self._longest = ahocorasick.Automaton()
         for p, i in self._id.items():
-            self._longest.add_word(p, (i, len(p)))
+            self._longest.add_word(p, i)
         self._longest.make_automaton()
 
         surface = {i: p.replace(BLANK, " ").encode() for i, p in self._text.items()}
@@ -67,7 +85,7 @@ class PieceModel:
 
         self._shorter: dict[int, int | None] = {}
         self._fits: dict[tuple[int | None, int], bool] = {}
-        self._cache: dict[str, bytes] = {}
+        self._parts = _Parts(self._encode_part)
 
     def joined(self, text: str) -> list[str]:
         """The pieces that joining the characters of a short ``text`` pair by pair ends with."""
@@ -83,10 +101,8 @@ class PieceModel:
 
     def _may_follow(self, last: int | None, piece: int) -> bool:
         """Whether joining the characters of ``last`` and ``piece`` gives these two pieces."""
-        fits = self._fits.get((last, piece))
-        if fits is None:
-            parts = [self._text[i] for i in (last, piece) if i is not None]
-            fits = self._fits[last, piece] = self.joined("".join(parts)) == parts
+        parts = [self._text[i] for i in (last, piece) if i is not None]
+        fits = self._fits[last, piece] = self.joined("".join(parts)) == parts
         return fits
 
     def _prefix(self, piece: int) -> int | None:
@@ -98,28 +114,31 @@ class PieceModel:
 
     def _search(self, text: str) -> list[int]:
         """The ids of ``text``, whose characters all have pieces."""
-        longest = array("i", bytes(4 * len(text)))
-        for end, (piece, length) in self._longest.iter(text):
-            longest[end + 1 - length] = piece  # matches come by their ends: the longest is last
+        length, fits = self._length, self._fits
+        longest = [0] * len(text)
+        for end, piece in self._longest.iter(text):
+            longest[end + 1 - length[piece]] = piece  # matches come by their ends: the longest is last
         failed = bytearray(len(text) // 8 + 1)
         found: list[int] = []
-        at, piece = 0, longest[0]
-        while at < len(text):
-            last = found[-1] if found else None
+        at, last, piece = 0, None, longest[0]
+        while True:
             while piece is not None:
-                end = at + len(self._text[piece])
-                if not failed[end >> 3] >> (end & 7) & 1 and self._may_follow(last, piece):
-                    break
+                end = at + length[piece]
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    fit = fits.get((last, piece))
+                    if fit or fit is None and self._may_follow(last, piece):
+                        break
                 piece = self._prefix(piece)
             if piece is None:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
-                at -= len(self._text[piece])
+                at -= length[piece]
+                last = found[-1] if found else None
             else:
                 found.append(piece)
-                at = end
-                piece = longest[at] if at < len(text) else None
-        return found
+                if end == len(text):
+                    return found
+                at, last, piece = end, piece, longest[end]
 
     def _encode_part(self, part: str) -> bytes:
         """Little-endian 32-bit ids of a part; blanks count as ``BLANK``, and one stands before it unless a line starts."""
@@ -141,20 +160,7 @@ class PieceModel:
             return b""
         text = text.replace(BLANK, " ").replace("\n", " \n")
         parts = _PARTS.findall(" " + text) if text[0] == " " or "  " in text else text.split(" ")
-        try:
-            return b"".join(map(self._cache.__getitem__, parts))
-        except KeyError:
-            return b"".join(map(self._part, parts))
-
-    def _part(self, part: str) -> bytes:
-        ids = self._cache.get(part)
-        if ids is None:
-            ids = self._encode_part(part)
-            if len(part) <= CACHED_LENGTH:
-                if len(self._cache) >= CACHED_PARTS:  # frequent parts come early: keep the first half
-                    self._cache = dict(islice(self._cache.items(), CACHED_PARTS // 2))
-                self._cache[part] = ids
-        return ids
+        return b"".join(map(self._parts.__getitem__, parts))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts before it; a bad byte gives U+FFFD."""
@@ -181,7 +187,8 @@ def piece_ids(text: Column, model_path: str) -> Column:
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    return encode(text)
+    # Else Spark would encode a text again for each use of its ids.
+    return encode.asNondeterministic()(text)
 
 
 def piece_text(ids: Column, model_path: str) -> Column:

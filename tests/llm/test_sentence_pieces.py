@@ -55,7 +55,7 @@ def test_the_cache_stays_bounded(path, monkeypatch):
     model = PieceModel(path)
     words = " ".join(f"w{i}" for i in range(100))
     assert model.encode(words) == model.encode(words)
-    assert len(model._cache) <= 10
+    assert len(model._parts) <= 10
 
 
 def test_columns_take_null_empty_and_repeated_texts(spark, path, library):
