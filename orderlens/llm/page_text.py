@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 
 from orderlens.llm.tables import row_schema, whole_row
 
+#: A longer cell doesn't widen the other rows any further.
+MOST_PADDED = 40
+
 # Element names as HTML defines them.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title noscript iframe template".split())
@@ -167,11 +170,14 @@ class Page:
         self.lines: list[str] = []
         self.line = ""
         self.gap = False
+        self.mark = ""
 
     def say(self, text: str) -> None:
         self.line += text.lstrip(" ") if not self.line or self.line.endswith(" ") else text
 
     def end_line(self, blank: bool = False) -> None:
+        if self.mark and self.line == self.mark:
+            return  # a list mark waits for the first text of its item
         if self.line.strip():
             if self.gap and self.lines:
                 self.lines.append("")
@@ -180,6 +186,9 @@ class Page:
         self.line = ""
         self.gap |= blank
 
+    def end_item(self) -> None:
+        self.mark = ""
+
 
 def render(root: Node) -> str:
     """The visible text of a tree. The walk keeps its own stack, so depth doesn't matter."""
@@ -214,6 +223,8 @@ def render(root: Node) -> str:
                     page.end_line()
                 page.end_line(blank=True)
                 continue
+            if name == "li":
+                page.mark = ""
             if name in BLOCK:
                 spaced = name in SPACED and not (depth and name in ("ul", "ol"))
                 page.end_line(blank=spaced)
@@ -225,14 +236,15 @@ def render(root: Node) -> str:
             elif name == "li":
                 if counters:
                     counters[-1] += 1
-                page.line = "  " * max(0, depth - 1) + (f"{counters[-1]}. " if mark == "1" else "- ")
+                page.line = page.mark = "  " * max(0, depth - 1) + (f"{counters[-1]}. " if mark == "1" else "- ")
+                stack.append((page.end_item, "", depth, pre))
             stack += [(child, mark, depth, pre or name == "pre") for child in reversed(item.children)]
     page.end_line()
     return "\n".join(page.lines)
 
 
 def table_lines(table: Node) -> list[str]:
-    """The rows of a table with cells padded to the width of their column. A cell's own lines are joined."""
+    """The rows of a table with cells padded to the width of their column, up to ``MOST_PADDED``. A cell's own lines are joined."""
     rows, queue = [], list(reversed(table.children))
     while queue:
         node = queue.pop()
@@ -245,7 +257,7 @@ def table_lines(table: Node) -> list[str]:
             rows.append([" ".join(_cell_text(node).split())])
         else:
             queue += reversed(node.children)
-    widths = [max((len(r[k]) for r in rows if k < len(r) - 1), default=0) for k in range(max(map(len, rows), default=0))]
+    widths = [min(MOST_PADDED, max((len(r[k]) for r in rows if k < len(r) - 1), default=0)) for k in range(max(map(len, rows), default=0))]
     return ["  ".join(cell.ljust(widths[k]) if k < len(r) - 1 else cell for k, cell in enumerate(r)) for r in rows]
 
 

@@ -322,6 +322,9 @@ def test_chat_examples_can_be_read_back(spark):
         ("<pre>a\n  b</pre>", "a\n  b"),
         ("a < b <3 </nothing>", "a < b <3"),
         ("<table><td>a<td>b</table>", "a  b"),
+        ("<ul><li><p>one</p><p>two</p></li><li></li><li><div>three</div></li></ul>end", "- one\n\ntwo\n\n-\n- three\n\nend"),
+        ("<ul><li><ul><li>in</ul></ul>", "-\n  - in"),
+        (f"<table><tr><td>{'x' * 50}<td>b<tr><td>c<td>d</table>", "x" * 50 + "  b\nc" + " " * 39 + "  d"),
         ("<table><tr><td>a</td></tr><td>b</td><td>c</td></tr><tr><td>d</table>", "a\nb  c\nd"),
         ("<table><tr><form><td>a</td><td>b</td></form></tr></table>", "a  b"),
         ("<table>one<tr>two<td>a</td><b>three</b></tr></table>end", "onetwothree\n\na\n\nend"),
