@@ -8,9 +8,11 @@ after D, and undated ones, take no part.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def _features(customers: DataFrame) -> DataFrame:
         "gap": F.log1p(gap),
         "missed": F.log1p(capped / gap),
     }
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(customers.withColumns(inputs))
+    return customers.withColumns(inputs)
 
 
 def churn_probability(fact_exact: DataFrame, as_of: DateLike, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -77,8 +79,12 @@ def churn_probability(fact_exact: DataFrame, as_of: DateLike, horizon: int = HOR
     lost, total = known.agg(F.sum("lost"), F.count("*")).first()
     now = customers.select("user_id", "now.*")
     if lost and lost < total:
-        model = LogisticRegression(labelCol="lost", regParam=1e-4, maxIter=50).fit(_features(known))
-        scored = model.transform(_features(now)).withColumn("churn_probability", vector_to_array("probability")[1])
+        examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_features(known))
+        model = LogisticRegression(labelCol="lost", regParam=1e-4, maxIter=50).fit(examples)
+        # Not model.transform: a fitted model holds its session, which can't be sent to tasks once a query was observed in it.
+        weighted = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+        margin = reduce(add, weighted, F.lit(float(model.intercept)))
+        scored = _features(now).withColumn("churn_probability", 1 / (1 + F.exp(-margin)))
     else:
         scored = now.withColumn("churn_probability", F.lit(lost / total if total else 0.5))
     return scored.select("user_id", "days_since_last_order", "churn_probability", d.alias("as_of_date"))

@@ -5,6 +5,8 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from orderlens.operators import baskets, churn, orders, promotions, reports
 from orderlens.plans import curate, dashboard
@@ -74,6 +76,15 @@ def test_churn_is_learned_from_the_past_alone(spark):
     assert {r.user_id: pytest.approx(r.churn_probability) for r in past} == {u: r.churn_probability for u, r in got.items()}
 
 
+def test_churn_after_an_observed_query_in_the_session(spark):
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+    days = [AS_OF - dt.timedelta(n) for n in (10, 100, 130, 200)]
+    visits = [("stays", d) for d in days] + [("left", d) for d in days[2:]] + [("back", days[0]), ("back", days[3])]
+    got = {r.user_id: r.churn_probability for r in churn.churn_probability(facts(spark, visits), AS_OF).collect()}
+    assert set(got) == {"stays", "left", "back"}
+    assert 0 <= got["stays"] < got["left"] <= 1
+
+
 @pytest.mark.parametrize("visits, chance", [([], None), ([("u1", AS_OF)], 0.5), ([("u1", AS_OF), ("u1", dt.date(2023, 1, 1))], 0.0)])
 def test_churn_without_two_outcomes(spark, visits, chance):
     assert [r.churn_probability for r in churn.churn_probability(facts(spark, visits), AS_OF).collect()] == [chance] * bool(visits)
