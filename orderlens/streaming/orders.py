@@ -14,8 +14,9 @@ restart never loses or doubles one.
 
 :func:`compact_changes` merges all roll-ups up to a batch into
 ``compacted/through_batch=<n>/``, one row per order. Readers start from the
-last of these folders and add only the batches after it, so reads stay
-proportional to the orders. Folders that a compaction covers are left in
+last of these folders and add only the batches after it. Each compaction waits until
+the batches have doubled since the one before, so all of them together write
+about twice the roll-ups, however long the stream runs. Folders that a compaction covers are left in
 place: an expiry rule of the storage may remove them.
 """
 
@@ -144,7 +145,7 @@ def start_order_fact_stream(
 
     ``after_batch`` is called with each batch that is written. It is called
     again with the same batch if that is replayed. With ``compact_every`` = k,
-    every k-th micro-batch also merges all roll-ups so far.
+    all roll-ups so far are merged after k, 2k, 4k, 8k, ... micro-batches.
     """
     items, options = read_order_streams(spark, items_dir, options_dir, files_per_batch)
     target = f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}"
@@ -153,7 +154,7 @@ def start_order_fact_stream(
         roll_up_rows(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         if after_batch:
             after_batch(batch.sparkSession, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        if compaction_due(batch_id, compact_every):
             compact_changes(batch.sparkSession, output_dir, through=batch_id)
 
     writer = order_row_stream(items, options).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
@@ -164,6 +165,13 @@ def start_order_fact_stream(
     return writer.start()
 
 
+def compaction_due(batch_id: int, compact_every: int | None) -> bool:
+    """Whether a log is compacted after this batch: when k, 2k, 4k, ... batches are written, with k = ``compact_every``."""
+    if not compact_every or (batch_id + 1) % compact_every:
+        return False
+    return ((batch_id + 1) // compact_every).bit_count() == 1
+
+
 def read_log(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The rows of a log that matter: its last compaction and every batch after it.
 

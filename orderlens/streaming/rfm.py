@@ -23,7 +23,16 @@ from orderlens.operators.orders import DateLike, as_date, date_lit
 from orderlens.operators.rfm import cutoffs_to_lists, exact_cutoffs, metric_values, score_metrics
 from orderlens.session import materialize
 from orderlens.sources.layout import list_folders, path_exists
-from orderlens.streaming.orders import CHANGES_FOLDER, compact_log, merge_rollups, money_of, read_changes, read_log, start_order_fact_stream
+from orderlens.streaming.orders import (
+    CHANGES_FOLDER,
+    compact_log,
+    compaction_due,
+    merge_rollups,
+    money_of,
+    read_changes,
+    read_log,
+    start_order_fact_stream,
+)
 
 CUSTOMERS_FOLDER = "customers"
 RFM_FOLDER = "rfm"
@@ -114,7 +123,7 @@ def start_rfm_stream(
         metrics = materialize(metrics_from_days(read_log(session, customers, DAYS_SCHEMA, before=batch_id + 1), as_of))
         scores = score_metrics(metrics, cutoffs_to_lists(exact_cutoffs(metric_values(metrics, []))))
         scores.write.mode("overwrite").parquet(f"{output_dir}/{RFM_FOLDER}/batch_id={batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        if compaction_due(batch_id, compact_every):
             compact_log(session, customers, DAYS_SCHEMA, add_up_days, through=batch_id)
 
     return start_order_fact_stream(

@@ -71,6 +71,21 @@ def test_stream_compacts_every_few_batches(spark, scratch):
     assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(batch, 0)
 
 
+def test_compactions_write_in_proportion_to_the_stream(spark, scratch):
+    items, options = edge_tables(spark, items=[item(n, 1, "u1", "r1", "2024-01-01 10:00:00", True, "2.00", 1) for n in range(12)], options=[])
+    in_items, in_options = os.path.join(scratch, "items"), os.path.join(scratch, "options")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for n in range(12):
+        items.where(f"order_id = {n}").coalesce(1).write.parquet(f"{in_items}/{n}")
+    options.coalesce(1).write.parquet(f"{in_options}/0")
+    start_order_fact_stream(
+        spark, f"{in_items}/*", f"{in_options}/*", out, ck, files_per_batch=1, available_now=True, compact_every=1
+    ).awaitTermination()
+    assert len(os.listdir(os.path.join(out, "changes"))) >= 12
+    assert spark.read.parquet(os.path.join(out, "compacted")).count() <= 2 * 12
+    assert rows_of(current_fact_exact(read_changes(spark, out)), 0) == rows_of(orders.order_fact_exact(items, options), 0)
+
+
 def test_streamed_scores_take_back_what_changed_orders_counted_for(spark, scratch):
     """Made-up rows: later lines give order 4 another customer, order 2 an earlier date, order 9 a later loyalty line."""
     items, options = edge_tables(spark)
