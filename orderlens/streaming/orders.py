@@ -3,9 +3,13 @@
 Both tables are read as file streams with their declared schemas and unioned
 into one stream of order rows. Each micro-batch rolls its own rows up per
 order (smallest customer and location, earliest date, loyalty, item and option
-money in whole cents, discount flag, set of line numbers) and writes the
+money in whole cents, discount flag, line numbers) and writes the
 roll-up to ``changes/batch_id=<n>/``. Nothing is kept in the stream's state.
 
+Line numbers are kept as the bits of a whole number, 64 of them to a row, so
+that merging needs no lists. An order has a row for each block of 64 line
+numbers that occurs in it, which is nearly always one.
+
 Roll-ups of one order merge by the same rules that made them, in any order, so
 an order's current values are the merge of all its roll-ups. Options may come
 before their lines; an order is published once it has a usable item row. A
@@ -13,7 +17,7 @@ replayed batch has the same rows and overwrites its own folder, so a stop and
 restart never loses or doubles one.
 
 :func:`compact_changes` merges all roll-ups up to a batch into
-``compacted/through_batch=<n>/``, one row per order. Readers start from the
+``compacted/through_batch=<n>/``, one row per order and block. Readers start from the
 last of these folders and add only the batches after it. Each compaction waits until
 the batches have doubled since the one before, so all of them together write
 about twice the roll-ups, however long the stream runs. Folders that a compaction covers are left in
@@ -47,7 +51,8 @@ ROLLUP_SCHEMA = T.StructType(
         T.StructField("order_day", T.IntegerType()),
         T.StructField("order_loyalty_flag", T.IntegerType()),
         T.StructField("gross_cents", T.LongType()),
-        T.StructField("lines", T.ArrayType(T.IntegerType())),
+        T.StructField("line_block", T.IntegerType()),
+        T.StructField("lines", T.LongType()),
         T.StructField("option_cents", T.LongType()),
         T.StructField("has_discount", T.IntegerType()),
         T.StructField("has_items", T.IntegerType()),
@@ -64,56 +69,57 @@ def order_row_stream(items: DataFrame, options: DataFrame) -> DataFrame:
     """Project both (streaming or batch) tables to one row shape keyed by ``order_id``."""
     item_rows = drop_missing_keys(items).select(
         "order_id",
-        F.lit(1).alias("is_item"),
-        "lineitem_id",
         "user_id",
         "restaurant_id",
         F.unix_date(utc_date(parse_utc_timestamp(F.col("creation_time_utc")))).alias("order_day"),
-        loyalty_flag(F.col("is_loyalty")).alias("loyalty"),
-        _cents(line_amount(F.col("item_price"), F.col("item_quantity"))).alias("item_cents"),
+        loyalty_flag(F.col("is_loyalty")).alias("order_loyalty_flag"),
+        _cents(line_amount(F.col("item_price"), F.col("item_quantity"))).alias("gross_cents"),
+        F.shiftright("lineitem_id", 6).alias("line_block"),
+        F.expr("shiftleft(1L, lineitem_id & 63)").alias("lines"),
         F.lit(0).cast(T.LongType()).alias("option_cents"),
-        F.lit(None).cast(T.IntegerType()).alias("discount"),
+        F.lit(0).alias("has_discount"),
+        F.lit(1).alias("has_items"),
     )
     option_rows = drop_missing_keys(options).select(
         "order_id",
-        F.lit(0).alias("is_item"),
-        F.lit(None).cast(T.IntegerType()).alias("lineitem_id"),
         F.lit(None).cast(T.StringType()).alias("user_id"),
         F.lit(None).cast(T.StringType()).alias("restaurant_id"),
         F.lit(None).cast(T.IntegerType()).alias("order_day"),
-        F.lit(None).cast(T.IntegerType()).alias("loyalty"),
-        F.lit(0).cast(T.LongType()).alias("item_cents"),
+        F.lit(None).cast(T.IntegerType()).alias("order_loyalty_flag"),
+        F.lit(0).cast(T.LongType()).alias("gross_cents"),
+        F.lit(0).alias("line_block"),
+        F.lit(0).cast(T.LongType()).alias("lines"),
         _cents(line_amount(F.col("option_price"), F.col("option_quantity"))).alias("option_cents"),
-        F.when(F.col("option_price") < 0, F.lit(1)).otherwise(F.lit(0)).alias("discount"),
+        F.when(F.col("option_price") < 0, F.lit(1)).otherwise(F.lit(0)).alias("has_discount"),
+        F.lit(0).alias("has_items"),
     )
     return item_rows.unionByName(option_rows)
 
 
-def _merged(lines: F.Column, **renamed: str) -> list[F.Column]:
-    """How order rows, or roll-ups of them, are folded into one per order."""
-    name = lambda c: renamed.get(c, c)
-    return [
-        F.min("user_id").alias("user_id"),
-        F.min("restaurant_id").alias("restaurant_id"),
-        F.min("order_day").alias("order_day"),
-        F.max(name("order_loyalty_flag")).alias("order_loyalty_flag"),
-        F.sum(name("gross_cents")).alias("gross_cents"),
-        lines.alias("lines"),  # distinct line numbers: a small set per order
-        F.sum("option_cents").alias("option_cents"),
-        F.coalesce(F.max(name("has_discount")), F.lit(0)).alias("has_discount"),
-        F.max(name("has_items")).alias("has_items"),
-    ]
+FOLDS = {
+    "user_id": F.min,
+    "restaurant_id": F.min,
+    "order_day": F.min,
+    "order_loyalty_flag": F.max,
+    "gross_cents": F.sum,
+    "option_cents": F.sum,
+    "has_discount": F.max,
+    "has_items": F.max,
+}
+"""How order rows, or roll-ups of them, are folded into one."""
 
 
-def roll_up_rows(rows: DataFrame) -> DataFrame:
-    """One roll-up per order of the rows of :func:`order_row_stream`."""
-    renamed = {"order_loyalty_flag": "loyalty", "gross_cents": "item_cents", "has_discount": "discount", "has_items": "is_item"}
-    return rows.groupBy("order_id").agg(*_merged(F.collect_set("lineitem_id"), **renamed))
+def merge_rollups(rows: DataFrame) -> DataFrame:
+    """One roll-up per order and block of line numbers, from order rows or from any number of roll-ups."""
+    # Few rows of one batch share an order, so folding them before the shuffle too would only cost time.
+    by_order = rows.repartition("order_id").groupBy("order_id", "line_block")
+    return by_order.agg(*(fold(c).alias(c) for c, fold in FOLDS.items()), F.bit_or("lines").alias("lines"))
 
 
-def merge_rollups(rollups: DataFrame) -> DataFrame:
-    """One roll-up per order, from any number of them."""
-    return rollups.groupBy("order_id").agg(*_merged(F.array_distinct(F.flatten(F.collect_list("lines")))))
+def merge_orders(rollups: DataFrame) -> DataFrame:
+    """One row per order, with its number of distinct lines, from any number of roll-ups."""
+    lines = F.sum(F.bit_count("lines")).alias("lineitems_count")
+    return merge_rollups(rollups).groupBy("order_id").agg(*(fold(c).alias(c) for c, fold in FOLDS.items()), lines)
 
 
 def read_order_streams(spark: SparkSession, items_dir: str, options_dir: str, files_per_batch: int | None = None):
@@ -151,7 +157,7 @@ def start_order_fact_stream(
     target = f"{output_dir.rstrip('/')}/{CHANGES_FOLDER}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        roll_up_rows(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        merge_rollups(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         if after_batch:
             after_batch(batch.sparkSession, batch_id)
         if compaction_due(batch_id, compact_every):
@@ -210,7 +216,7 @@ def read_changes(spark: SparkSession, output_dir: str, before: int | None = None
 
 
 def compact_changes(spark: SparkSession, output_dir: str, through: int | None = None) -> int | None:
-    """Merge the order roll-ups up to a batch into one row per order; returns that batch."""
+    """Merge the order roll-ups up to a batch into one row per order and block of line numbers; returns that batch."""
     return compact_log(spark, output_dir, ROLLUP_SCHEMA, merge_rollups, through)
 
 
@@ -224,14 +230,14 @@ def _money(cents: str) -> F.Column:
 
 def current_fact_exact(changes: DataFrame) -> DataFrame:
     """The order fact that the roll-ups ``changes`` add up to, in its exact form."""
-    return merge_rollups(changes).where("has_items = 1").select(
+    return merge_orders(changes).where("has_items = 1").select(
         "order_id",
         "user_id",
         "restaurant_id",
         F.date_from_unix_date(F.col("order_day")).alias("order_date"),
         "order_loyalty_flag",
         _money("gross_cents").alias("gross_item_revenue"),
-        F.size("lines").cast(T.LongType()).alias("lineitems_count"),
+        "lineitems_count",
         _money("option_cents").alias("option_revenue"),
         "has_discount",
         money_of(F.col("gross_cents") + F.col("option_cents")).alias("net_order_revenue"),

@@ -25,9 +25,9 @@ from orderlens.session import materialize
 from orderlens.sources.layout import list_folders, path_exists
 from orderlens.streaming.orders import (
     CHANGES_FOLDER,
+    FOLDS,
     compact_log,
     compaction_due,
-    merge_rollups,
     money_of,
     read_changes,
     read_log,
@@ -45,16 +45,16 @@ DAYS_SCHEMA = T.StructType(
 )
 
 
-def _counted(orders: DataFrame, as_of: DateLike, sign: int) -> DataFrame:
-    """What merged ``orders`` add to their customers' days, or take back."""
+def _counted(orders: DataFrame, as_of: DateLike) -> DataFrame:
+    """What merged ``orders`` add to their customers' days (``sign`` 1), or take back (-1)."""
     orders = orders.where((F.col("has_items") == 1) & (F.col("order_day") <= F.unix_date(date_lit(as_of))))
     loyal = F.coalesce((F.col("order_loyalty_flag") == 1).cast("long"), F.lit(0))
     return orders.select(
         "user_id",
         "order_day",
-        F.lit(sign).cast("long").alias("orders"),
-        (sign * (F.col("gross_cents") + F.col("option_cents"))).alias("cents"),
-        (sign * loyal).alias("loyal_orders"),
+        F.col("sign").alias("orders"),
+        (F.col("sign") * (F.col("gross_cents") + F.col("option_cents"))).alias("cents"),
+        (F.col("sign") * loyal).alias("loyal_orders"),
     )
 
 
@@ -70,8 +70,11 @@ def customer_day_changes(spark: SparkSession, output_dir: str, batch_id: int, as
     # Order numbers rise with time, so this range leaves most stored files unread.
     earlier = read_changes(spark, output_dir, before=batch_id).where(F.col("order_id").between(first, last)).drop("batch_id")
     earlier = earlier.join(arrived.select("order_id"), "order_id", "left_semi")
-    before, now = merge_rollups(earlier), merge_rollups(earlier.unionByName(arrived))
-    return add_up_days(_counted(before, as_of, -1).unionByName(_counted(now, as_of, 1)))
+    rollups = earlier.withColumn("is_earlier", F.lit(True)).unionByName(arrived.withColumn("is_earlier", F.lit(False)))
+    before = F.struct(F.lit(-1).cast("long").alias("sign"), *(fold(F.when(F.col("is_earlier"), F.col(c))).alias(c) for c, fold in FOLDS.items()))
+    now = F.struct(F.lit(1).cast("long").alias("sign"), *(fold(c).alias(c) for c, fold in FOLDS.items()))
+    versions = rollups.groupBy("order_id").agg(F.array(before, now).alias("versions"))
+    return add_up_days(_counted(versions.select(F.inline("versions")), as_of))
 
 
 def metrics_from_days(days: DataFrame, as_of: DateLike) -> DataFrame:
@@ -82,7 +85,8 @@ def metrics_from_days(days: DataFrame, as_of: DateLike) -> DataFrame:
     d = date_lit(as_of)
     recent = F.col("user_id").isNotNull() & (F.col("order_day") >= F.unix_date(F.date_sub(d, WINDOW_DAYS)))
     zero = F.lit(0).cast("long")
-    customers = add_up_days(days).where("orders > 0").groupBy("user_id").agg(
+    # Gathered by customer at once, which serves both sums.
+    customers = add_up_days(days.repartition("user_id")).where("orders > 0").groupBy("user_id").agg(
         F.max("order_day").alias("last_day"),
         F.coalesce(F.sum(F.when(recent, F.col("orders"))), zero).alias("frequency_90d"),
         F.coalesce(F.sum(F.when(recent, F.col("cents"))), zero).alias("cents"),

@@ -5,7 +5,14 @@ import os
 
 from orderlens.operators import customers, locations, orders, reports, rfm
 from orderlens.streaming import figures
-from orderlens.streaming.orders import compact_changes, current_fact_exact, read_changes, start_order_fact_stream
+from orderlens.streaming.orders import (
+    compact_changes,
+    current_fact_exact,
+    merge_rollups,
+    order_row_stream,
+    read_changes,
+    start_order_fact_stream,
+)
 from orderlens.streaming.rfm import current_rfm, start_rfm_stream
 from tests.fixtures import AS_OF, edge_tables, item, option
 
@@ -112,3 +119,19 @@ def test_streamed_scores_take_back_what_changed_orders_counted_for(spark, scratc
         assert streamed.columns == batch.columns
         assert rows_of(streamed, 0) == rows_of(batch, 0)
     assert "u2" not in {r.user_id for r in streamed.collect()}
+
+
+def test_rollups_count_any_line_numbers_and_merge_in_one_shuffle_without_lists(spark):
+    numbers = [-(2**31), -65, -1, 0, 1, 1, 63, 64, 2**31 - 1]
+    items, options = edge_tables(
+        spark,
+        items=[item(1 + n % 2, n, "u1", "r1", "2024-01-01 10:00:00", True, "2.00", 1) for n in numbers * 2],
+        options=[option(1, 64, "-1.00", 1), option(3, 1, "1.00", 1)],
+    )
+    rollups = merge_rollups(order_row_stream(items, options))
+    fact = current_fact_exact(rollups.unionByName(merge_rollups(order_row_stream(items.limit(3), options.limit(0)))))
+    assert {r.order_id: r.lineitems_count for r in fact.collect()} == {1: 3, 2: 5}
+    assert rows_of(current_fact_exact(rollups), 0) == rows_of(orders.order_fact_exact(items, options), 0)
+    plan = current_fact_exact(rollups)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
