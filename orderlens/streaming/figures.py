@@ -18,14 +18,14 @@ from orderlens.streaming.orders import current_fact_exact
 
 def location_perf_from_changes(changes: DataFrame, as_of: DateLike) -> DataFrame:
     """``location_daily_perf`` at D over the orders streamed so far."""
-    return location_daily_perf(current_fact_exact(changes), as_of)
+    return location_daily_perf(current_fact_exact(changes, count_lines=False), as_of)
 
 
 def kpi_from_changes(changes: DataFrame) -> DataFrame:
     """``kpi_summary`` over the orders streamed so far."""
-    return kpi_summary(current_fact_exact(changes))
+    return kpi_summary(current_fact_exact(changes, count_lines=False))
 
 
 def customer_snapshot_from_changes(changes: DataFrame, as_of: DateLike) -> DataFrame:
     """``customer_daily_snapshot`` at D over the orders streamed so far."""
-    return customer_daily_snapshot(current_fact_exact(changes), as_of)
+    return customer_daily_snapshot(current_fact_exact(changes, count_lines=False), as_of)

@@ -116,8 +116,10 @@ def merge_rollups(rows: DataFrame) -> DataFrame:
     return by_order.agg(*(fold(c).alias(c) for c, fold in FOLDS.items()), F.bit_or("lines").alias("lines"))
 
 
-def merge_orders(rollups: DataFrame) -> DataFrame:
-    """One row per order, with its number of distinct lines, from any number of roll-ups."""
+def merge_orders(rollups: DataFrame, count_lines: bool = True) -> DataFrame:
+    """One row per order from any number of roll-ups, with its number of distinct lines unless that isn't needed."""
+    if not count_lines:
+        return rollups.repartition("order_id").groupBy("order_id").agg(*(fold(c).alias(c) for c, fold in FOLDS.items()))
     lines = F.sum(F.bit_count("lines")).alias("lineitems_count")
     return merge_rollups(rollups).groupBy("order_id").agg(*(fold(c).alias(c) for c, fold in FOLDS.items()), lines)
 
@@ -228,16 +230,19 @@ def _money(cents: str) -> F.Column:
     return money_of(F.col(cents))
 
 
-def current_fact_exact(changes: DataFrame) -> DataFrame:
-    """The order fact that the roll-ups ``changes`` add up to, in its exact form."""
-    return merge_orders(changes).where("has_items = 1").select(
+def current_fact_exact(changes: DataFrame, count_lines: bool = True) -> DataFrame:
+    """The order fact that the roll-ups ``changes`` add up to, in its exact form.
+
+    Without ``count_lines`` it has no ``lineitems_count``, and each order is merged in one step instead of two.
+    """
+    return merge_orders(changes, count_lines).where("has_items = 1").select(
         "order_id",
         "user_id",
         "restaurant_id",
         F.date_from_unix_date(F.col("order_day")).alias("order_date"),
         "order_loyalty_flag",
         _money("gross_cents").alias("gross_item_revenue"),
-        "lineitems_count",
+        *(["lineitems_count"] if count_lines else []),
         _money("option_cents").alias("option_revenue"),
         "has_discount",
         money_of(F.col("gross_cents") + F.col("option_cents")).alias("net_order_revenue"),

@@ -135,3 +135,12 @@ def test_rollups_count_any_line_numbers_and_merge_in_one_shuffle_without_lists(s
     plan = current_fact_exact(rollups)._jdf.queryExecution().executedPlan().toString()
     assert "ObjectHashAggregate" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_headline_figures_merge_each_order_in_one_step(spark):
+    items, options = edge_tables(spark)
+    rollups = merge_rollups(order_row_stream(items, options)).localCheckpoint()
+    kpis = figures.kpi_from_changes(rollups.unionByName(rollups.where("false")))
+    assert kpis.collect() == reports.kpi_summary(orders.order_fact_exact(items, options)).collect()
+    plan = kpis._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [order_id") == 1
